@@ -301,3 +301,27 @@ TABLE_CENSUS_SQL = """
 select source_table, count(*) as n_rows, count(distinct record_key) as n_distinct_records, count(distinct owner_id) as n_owners
 from research_records group by 1
 """
+
+
+MERGE_COLUMNS = ("record_key", "source_table", "owner_id", "type_code", "value_text", "modified_at", "created_at")
+
+
+def research_state(spark: SparkSession, folder: str):
+    """The current-state table of research records under `folder` (latest version per record_key)."""
+    from giftwright.operators.merge import CurrentStateTable
+    from giftwright.sources.schemas import SCHEMAS
+
+    return CurrentStateTable(spark, folder, "record_key", "modified_at", SCHEMAS["research_records"])
+
+
+def merge_research_batches(spark: SparkSession, batches, folder: str) -> DataFrame:
+    """Upserts (batch_id, rows) batches of research records into the state under `folder`.
+
+    Batches already recorded in the state's commit log are skipped, so a
+    re-run after a stop continues with the first batch not yet applied.
+    Returns the current state with the number of distinct versions per record.
+    """
+    state = research_state(spark, folder)
+    for batch_id, rows in batches:
+        state.apply(rows, batch_id)
+    return state.current().select(*MERGE_COLUMNS, "n_versions")

@@ -33,6 +33,13 @@ class Extracts:
             self._frames[name] = reader.format(self.fmt).load(self.path(name))
         return self._frames[name]
 
+    def replaced(self, name: str, df: DataFrame) -> Extracts:
+        """The same extract with one table taken from `df` (for example a table built up from a stream)."""
+        other = Extracts(self.spark, self.root, self.fmt)
+        other._frames = dict(self._frames)
+        other._frames[name] = df.select(*SCHEMAS[name].fieldNames())
+        return other
+
     def distinct(self, name: str, *cols: str) -> DataFrame:
         """Exact repeats once.
 

@@ -74,6 +74,21 @@ def over_255(c: str, t: object) -> Column | None:
     return F.count_if(F.length(F.rtrim(F.col(c))) > 255)
 
 
+SKETCH_LG_K = 14  # 2^14 buckets: relative standard error about 0.8%
+
+
+def approx_distinct(c: str | Column, lg_k: int = SKETCH_LG_K) -> Column:
+    """Estimated distinct non-NULL values, from a mergeable HyperLogLog sketch.
+
+    The sketch is one aggregation object per column (not thousands of buffer
+    fields), so a wide table is estimated in one aggregation and partial
+    sketches merge map-side. Values are compared as stored, via their text
+    form for types the sketch does not take directly.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col.cast("string"), lg_k))
+
+
 def unpivot_values(df: DataFrame, columns: Sequence[str], value: Callable[[str], Column]) -> DataFrame:
     """(column_name, value) for each listed column of each row, in one pass."""
     arr = F.array(*[F.struct(F.lit(c).alias("column_name"), value(c).alias("value")) for c in columns])

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from giftwright.functions.text import rt
-from giftwright.operators.profiling import column_measures, filled, max_text_length, over_255, value_counts
+from giftwright.operators.profiling import (
+    approx_distinct,
+    column_measures,
+    filled,
+    max_text_length,
+    over_255,
+    value_counts,
+)
 from giftwright.operators.quality import union_all
 from giftwright.operators.survivorship import top_k
 from giftwright.sources.extracts import Extracts
@@ -206,12 +213,12 @@ def approx_top_values(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return best.select("table_name", "column_name", F.col("rank").cast("int").alias("rank"), "value", "est_count")
 
 
-def approx_distinct_values(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_values(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct values per column (HyperLogLog, one scan per table)."""
     src = Extracts(spark, root)
     parts = []
     for t in TABLES:
-        m = column_measures(src.raw(t), {"approx_distinct": lambda c, _t: F.approx_count_distinct(c, rsd)})
+        m = column_measures(src.raw(t), {"approx_distinct": lambda c, _t: approx_distinct(c)})
         parts.append(
             m.select(F.lit(t).alias("table_name"), "column_name", F.col("approx_distinct").cast("double").alias("approx_distinct"))
         )

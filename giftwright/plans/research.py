@@ -204,13 +204,15 @@ def table_census(spark: SparkSession, root: str) -> DataFrame:
 CENSUS_TABLES = ("research_records", "names", "addresses", "phones", "internet_addresses", "schools", "jobs", "gifts")
 
 
-def approx_owner_census(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_owner_census(spark: SparkSession, root: str) -> DataFrame:
     """Rows and approximate distinct owners per table (and per source for research).
 
     HyperLogLog sketches merge map-side, so this needs one pass and a tiny
-    shuffle however large the tables; `rsd` 0.01 keeps estimates within a
-    few percent.
+    shuffle however large the tables, with estimates within about 1%.
     """
+    from giftwright.operators.profiling import approx_distinct
+    from giftwright.operators.quality import union_all
+
     src = Extracts(spark, root)
     parts = []
     for t in CENSUS_TABLES:
@@ -219,13 +221,10 @@ def approx_owner_census(spark: SparkSession, root: str, rsd: float = 0.01) -> Da
         parts.append(
             df.groupBy(part.alias("part")).agg(
                 F.count(F.lit(1)).alias("n_rows"),
-                F.approx_count_distinct(OWNER_COLUMN[t], rsd).cast("double").alias("approx_owners"),
+                approx_distinct(OWNER_COLUMN[t]).cast("double").alias("approx_owners"),
             ).select(F.lit(t).alias("table_name"), "part", "n_rows", "approx_owners")
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 # Reference SQL (DuckDB), written independently.

@@ -33,27 +33,42 @@ def _missing(exc: Exception) -> bool:
 
 
 class CommitLog:
-    """Append-only log of applied batches and the version folder each produced."""
+    """Append-only log of applied batches and the version folder each produced.
+
+    The log (one small row per batch) is read once and then kept in memory
+    alongside every append, since one run owns the folder while it writes.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._rows: list[tuple[int, str, str]] | None = None
+
+    def _load(self) -> list[tuple[int, str, str]]:
+        if self._rows is None:
+            try:
+                found = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.folder}/commits").collect()
+            except Exception as exc:
+                if not _missing(exc):
+                    raise
+                found = []
+            self._rows = sorted((r["seq"], r["batch_id"], r["state"]) for r in found)
+        return self._rows
 
     def entries(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.folder}/commits")
-        except Exception as exc:
-            if _missing(exc):
-                return self.spark.createDataFrame([], COMMIT_SCHEMA)
-            raise
+        return self.spark.createDataFrame(self._load(), COMMIT_SCHEMA)
 
     def head(self) -> tuple[int, str | None]:
         """(sequence number, version folder) of the newest commit; (0, None) when empty."""
-        last = self.entries().orderBy(F.col("seq").desc()).limit(1).collect()
-        return (last[0]["seq"], last[0]["state"]) if last else (0, None)
+        rows = self._load()
+        return (rows[-1][0], rows[-1][2]) if rows else (0, None)
 
     def is_applied(self, batch_id: str) -> bool:
-        return not self.entries().filter(F.col("batch_id") == batch_id).isEmpty()
+        return any(b == batch_id for _, b, _ in self._load())
+
+    def applied(self) -> dict[str, str]:
+        """Batch id to its version folder."""
+        return {b: s for _, b, s in self._load()}
 
     def new_version(self, seq: int) -> str:
         return f"{self.folder}/versions/{seq:010d}-{uuid.uuid4().hex[:8]}"
@@ -61,6 +76,7 @@ class CommitLog:
     def commit(self, seq: int, batch_id: str, version: str) -> None:
         row = self.spark.createDataFrame([(seq, batch_id, version)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").json(f"{self.folder}/commits")
+        self._load().append((seq, batch_id, version))
 
 
 class VersionedResult:

@@ -36,7 +36,9 @@ def ledger(src: Extracts) -> DataFrame:
     """Distinct ledger lines (exact repeats once), pruned to the columns the ledger jobs use.
 
     Rows equal in gift_key are copies, so a projection that keeps gift_key
-    de-duplicates exactly like the full rows do.
+    de-duplicates exactly like the full rows do. A plain distinct (every
+    column a grouping key) lets each use push its own filter beneath the
+    de-duplication, so a branch shuffles only the lines it needs.
     """
     return src.distinct("gifts", *LEDGER_COLS)
 

@@ -88,7 +88,7 @@ def full_migration_run(spark: SparkSession, root: str, out: str | None = None) -
     """Runs and writes every load job not yet completed in `out`; returns per-table row and key counts."""
     out = (out or default_output(spark, root)).rstrip("/")
     log = CommitLog(spark, out)
-    done = {r["batch_id"]: r["state"] for r in log.entries().select("batch_id", "state").collect()}
+    done = log.applied()
     for name, job, _ in LOAD_JOBS:
         if name in done:
             continue

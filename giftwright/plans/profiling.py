@@ -66,11 +66,13 @@ def field_usage(spark: SparkSession, root: str) -> DataFrame:
     return _field_counts(Extracts(spark, root))
 
 
+def column_meta(spark: SparkSession) -> DataFrame:
+    """Declared columns with position, type and code list; no data is read."""
+    return schema_frame(spark).join(lookup_map_frame(spark), ["table_name", "column_name"], "left")
+
+
 def build_column_inventory(src: Extracts) -> DataFrame:
-    cols = schema_frame(src.spark)
-    counts = _field_counts(src)
-    lk = lookup_map_frame(src.spark)
-    out = cols.join(counts, ["table_name", "column_name"], "left").join(lk, ["table_name", "column_name"], "left")
+    out = column_meta(src.spark).join(_field_counts(src), ["table_name", "column_name"], "left")
     nulls = F.col("n_filled") < F.col("n_rows")
     return out.select(
         "table_name", "column_name", "ordinal", "data_type", F.coalesce(nulls, F.lit(False)).alias("has_nulls"), "lookup_table"
@@ -129,9 +131,10 @@ def code_usage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_usage_report(src: Extracts) -> DataFrame:
-    inv = build_column_inventory(src).select("table_name", "column_name", "data_type", "lookup_table")
+    """Column rows and code rows; each table is scanned once for fills and once for code counts."""
+    meta = column_meta(src.spark).select("table_name", "column_name", "data_type", "lookup_table")
     fills = _field_counts(src).select("table_name", "column_name", F.col("n_filled").alias("usage"))
-    column_rows = inv.join(fills, ["table_name", "column_name"], "left").select(
+    column_rows = meta.join(fills, ["table_name", "column_name"], "left").select(
         "table_name",
         "column_name",
         F.lit(0).alias("code_number"),
@@ -142,11 +145,20 @@ def build_usage_report(src: Extracts) -> DataFrame:
         "usage",
     )
     codes = build_expand_lookup_codes(src)
-    usage = build_code_usage(src).select("table_name", "column_name", "code_number", F.col("n_rows").alias("usage"))
+    counts = _mapped_value_counts(src, CODE_TABLES).withColumnRenamed("value", "code")
     code_rows = (
-        codes.join(usage, ["table_name", "column_name", "code_number"], "left")
-        .join(inv, ["table_name", "column_name"], "left")
-        .select("table_name", "column_name", "code_number", "code", "label", "data_type", "lookup_table", "usage")
+        codes.join(counts, ["table_name", "column_name", "code"], "left")
+        .join(meta, ["table_name", "column_name"], "left")
+        .select(
+            "table_name",
+            "column_name",
+            "code_number",
+            "code",
+            "label",
+            "data_type",
+            "lookup_table",
+            F.coalesce("n_rows", F.lit(0).cast("bigint")).alias("usage"),
+        )
     )
     return column_rows.unionByName(code_rows)
 

@@ -92,23 +92,42 @@ def date_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return Q.union_all(parts).filter(F.col("n_rows") > 0)
 
 
-def assign_surrogate_ids(spark: SparkSession, root: str, prefix_len: int = 7, prefix: str = "MOCK") -> DataFrame:
-    """Gap-free sequential ids for all constituents in binary key order, stable across runs.
-
-    Ranks are computed in two levels over fixed buckets (the first
-    `prefix_len` characters of the key, a bucket order that agrees with key
-    order): a small table of bucket sizes gives each bucket its offset, and
-    a row_number inside each bucket gives the position. No step sorts the
-    whole table in one task, and sampling never decides a bucket boundary.
+ROW_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
+
+
+def dense_rank_ids(keys: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Gap-free 1-based rank of each (unique) key in ascending binary order, as `surrogate_id`.
+
+    The keys are range-partitioned and sorted within partitions, then
+    checkpointed to the shared folder, which fixes the partition boundaries
+    (range partitioning samples) so every later read sees the same layout.
+    A key's rank is its partition's offset (a cumulative sum over the
+    per-partition counts, one small row per partition) plus its position in
+    the partition. No task holds more than one partition, and the result does
+    not depend on how the data is partitioned.
     """
-    ids = Extracts(spark, root).constituent_ids()
-    ids = ids.withColumn("_bucket", F.substring("constituent_id", 1, prefix_len))
-    sizes = ids.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset", F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy("constituent_id"))
-    ranked = ids.join(offsets, "_bucket").withColumn("surrogate_id", (F.col("_offset") + within).cast("bigint"))
+    from giftwright.session import shared_dir
+
+    shared_dir(keys.sparkSession)
+    n = partitions or int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = keys.select(key).repartitionByRange(n, key).sortWithinPartitions(key).checkpoint(eager=True)
+    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).select(
+        key,
+        F.shiftright("_mid", ROW_BITS).alias("_part"),
+        (F.col("_mid").bitwiseAND(F.lit((1 << ROW_BITS) - 1))).alias("_pos"),
+    )
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+    )
+    ranked = tagged.join(F.broadcast(offsets), "_part")
+    return ranked.select(key, (F.col("_offset") + F.col("_pos") + 1).cast("bigint").alias("surrogate_id"))
+
+
+def assign_surrogate_ids(spark: SparkSession, root: str, prefix: str = "MOCK") -> DataFrame:
+    """Gap-free sequential ids for all constituents in binary key order, stable across runs."""
+    ranked = dense_rank_ids(Extracts(spark, root).constituent_ids(), "constituent_id")
     return ranked.select(
         "constituent_id",
         "surrogate_id",

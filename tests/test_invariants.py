@@ -195,3 +195,14 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, small_root, job
 def test_top_one_per_key_is_limited_before_the_shuffle(spark, small_root):
     plan = contacts.addresses(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_surrogate_ids_do_not_depend_on_partitioning(spark, small_root):
+    from giftwright.plans.quality import dense_rank_ids
+    from giftwright.sources.extracts import Extracts
+
+    ids = Extracts(spark, small_root).constituent_ids()
+    a = spark_rows(dense_rank_ids(ids, "constituent_id", partitions=3))
+    b = spark_rows(dense_rank_ids(ids, "constituent_id", partitions=11))
+    assert a == b
+    assert sorted(r[1] for r in a) == list(range(1, len(a) + 1))

@@ -26,6 +26,16 @@ def quarantine(df: DataFrame, parents: DataFrame, key: str, reason: str) -> tupl
     return accepted, rejected
 
 
+def row_identity(df: DataFrame) -> Column:
+    """A 64-bit fingerprint of the whole row, with NULL positions folded in.
+
+    xxhash64 skips NULL inputs, so ('x', NULL) and (NULL, 'x') would hash
+    alike; hashing a NULL mask alongside the values keeps them apart.
+    """
+    mask = F.concat_ws("", *[F.when(F.col(c).isNull(), F.lit("0")).otherwise(F.lit("1")) for c in df.columns])
+    return F.xxhash64(mask, *[F.col(c) for c in df.columns])
+
+
 def duplicate_keys(df: DataFrame, key: Column, table_name: str) -> DataFrame:
     """Key values on two or more rows, telling exact repeats from conflicting versions.
 
@@ -33,8 +43,7 @@ def duplicate_keys(df: DataFrame, key: Column, table_name: str) -> DataFrame:
     is a count of distinct hashes inside the key's group, not a second shuffle
     of full rows.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    keyed = df.select(key.alias("key_value"), row_hash.alias("_h")).filter(F.col("key_value").isNotNull())
+    keyed = df.select(key.alias("key_value"), row_identity(df).alias("_h")).filter(F.col("key_value").isNotNull())
     per = keyed.groupBy("key_value").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("_h").alias("n_distinct_rows")
     )
@@ -49,16 +58,21 @@ def duplicate_keys(df: DataFrame, key: Column, table_name: str) -> DataFrame:
 
 def key_violations(df: DataFrame, key: Column, table_name: str, width: int) -> DataFrame:
     """NULL keys, key values held by more than one distinct row, and keys longer than `width`."""
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    keyed = df.select(key.alias("k"), row_hash.alias("_h"))
-    n_rows = keyed.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("k").isNull()).alias("n_null"))
-    per_key = keyed.filter(F.col("k").isNotNull()).groupBy("k").agg(F.count_distinct("_h").alias("_n"))
-    per_key = per_key.agg(
-        F.count_if(F.col("_n") > 1).alias("n_duplicate_values"),
+    keyed = df.select(key.alias("k"), row_identity(df).alias("_h"))
+    # NULL keys form one group of their own, so one chain of aggregations gives every count.
+    per_key = keyed.groupBy("k").agg(F.count(F.lit(1)).alias("_rows"), F.count_distinct("_h").alias("_versions"))
+    totals = per_key.agg(
+        F.sum("_rows").alias("n_rows"),
+        F.sum(F.when(F.col("k").isNull(), F.col("_rows"))).alias("n_null"),
+        F.count_if(F.col("k").isNotNull() & (F.col("_versions") > 1)).alias("n_duplicate_values"),
         F.count_if(F.length("k") > width).alias("n_too_long"),
     )
-    return n_rows.crossJoin(per_key).select(
-        F.lit(table_name).alias("table_name"), "n_rows", "n_null", "n_duplicate_values", "n_too_long"
+    return totals.select(
+        F.lit(table_name).alias("table_name"),
+        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce("n_null", F.lit(0)).cast("bigint").alias("n_null"),
+        "n_duplicate_values",
+        "n_too_long",
     )
 
 

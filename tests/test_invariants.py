@@ -172,24 +172,18 @@ def test_approximations_within_bounds(spark, mid_root):
     assert [(r.value, r.est_count) for r in top.orderBy("rank").collect()] == [(v, float(n)) for v, n in exact_top]
 
 
-PLAN_JOBS = [
-    gifts.outright_gifts,
-    gifts.gift_allocations,
-    pledges.commitment_schedules,
-    pledges.closed_payments,
-    contacts.addresses,
-    contacts.phones,
-    research.research_profiles,
-    profiling.code_usage,
-    education.person_credentials,
-]
-
-
-@pytest.mark.parametrize("job", PLAN_JOBS, ids=lambda j: j.__name__)
-def test_plans_stay_in_the_jvm_without_cartesian_products(spark, small_root, job):
+def _plan_jobs():
+    from test_against_sql import CASES
+
+    return {name: job for name, (job, _) in CASES.items() if name not in ("stage_raw_extracts", "export_load_files")}
+
+
+@pytest.mark.parametrize("name", sorted(_plan_jobs()))
+def test_plans_stay_in_the_jvm_without_cartesian_products(spark, small_root, name):
+    job = _plan_jobs()[name]
     plan = job(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     for bad in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert bad not in plan, f"{job.__name__}: {bad}"
+        assert bad not in plan, f"{name}: {bad}"
 
 
 def test_top_one_per_key_is_limited_before_the_shuffle(spark, small_root):

@@ -155,6 +155,13 @@ def build_phones(src: Extracts, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFra
     )
 
 
+def unknown_phone_types(spark: SparkSession, root: str) -> DataFrame:
+    """Phone rows of constituents left out of the phone load because their type is not a known code."""
+    src = Extracts(spark, root)
+    rows = src.raw("phones").join(src.constituent_ids(), F.col("owner_id") == F.col("constituent_id"), "left_semi")
+    return lookup(rows, src.codes("phone_type"), rt("phone_type"), "_usage").filter(F.col("_usage").isNull()).drop("_usage")
+
+
 def phones(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Phone contact points from the phone table plus numbers held only on addresses."""
     return build_phones(Extracts(spark, root), as_of)

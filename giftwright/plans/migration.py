@@ -10,7 +10,7 @@ written table, so a key that is not unique shows up at once.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +25,13 @@ from giftwright.plans import (
     gifts,
     households,
     pledges,
+    profiling,
     reference,
     relationships,
     research,
 )
 from giftwright.session import shared_dir
+from giftwright.sources.files import write_load_file
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -71,7 +73,7 @@ LOAD_JOBS: tuple[tuple[str, Job, tuple[str, ...]], ...] = (
     ("closed_payments", pledges.closed_payments, ("payment_id",)),
     ("payment_allocations", pledges.payment_allocations, ("allocation_id",)),
     ("payment_soft_credits", pledges.payment_soft_credits, ("credit_id",)),
-    ("research_profiles", research.research_profiles, ("profile_id",)),
+    ("research_profiles", research.constituent_research_profiles, ("profile_id",)),
     ("wealth_occurrences", research.wealth_occurrences, ("occurrence_id",)),
     ("note_occurrences", research.note_occurrences, ("occurrence_id",)),
     ("demographic_assessments", research.demographic_assessments, ("assessment_id",)),
@@ -84,31 +86,76 @@ def default_output(spark: SparkSession, root: str) -> str:
     return f"{shared_dir(spark)}/migration-{re.sub('[^A-Za-z0-9]+', '_', root.strip('/'))}"
 
 
+EXTERNAL_ID_WIDTH = 50  # longest external id the target accepts
+
+# Load files handed to the target's loader as CSV: (file, load table).
+CSV_EXPORTS: tuple[tuple[str, str], ...] = (("users_csv", "users"),)
+
+
+def _step(log: CommitLog, done: dict[str, str], name: str, target: str, write: Callable[[str], object]) -> None:
+    """Runs one step unless the log records it; records it once its output is complete."""
+    if name in done:
+        return
+    write(target)
+    seq, _ = log.head()
+    log.commit(seq + 1, name, target)
+    done[name] = target
+
+
 def full_migration_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Runs and writes every load job not yet completed in `out`; returns per-table row and key counts."""
+    """Runs every step not yet completed in `out` and returns a check summary per written table.
+
+    Steps: each load table (Parquet), the research owners excluded from the
+    profile load, CSV load files for the loader, and the profiling report as
+    one CSV file. The summary gives rows, distinct keys, whether the key is
+    unique, the longest key against the target's external-id width, and the
+    owners holding more than one primary row.
+    """
     out = (out or default_output(spark, root)).rstrip("/")
     log = CommitLog(spark, out)
     done = log.applied()
-    for name, job, _ in LOAD_JOBS:
-        if name in done:
-            continue
-        target = f"{out}/tables/{name}"
-        job(spark, root).write.mode("overwrite").parquet(target)
-        seq, _ = log.head()
-        log.commit(seq + 1, name, target)
-        done[name] = target
+    tables = [(name, job, keys) for name, job, keys in LOAD_JOBS]
+    tables.append(("research_profiles_excluded", research.excluded_research_owners, ("profile_id",)))
+    for name, job, _ in tables:
+        _step(log, done, name, f"{out}/tables/{name}", lambda t, job=job: job(spark, root).write.mode("overwrite").parquet(t))
+    for name, table in CSV_EXPORTS:
+        _step(log, done, name, f"{out}/load_files/{table}", lambda t, table=table: write_load_file(spark.read.parquet(done[table]), t, mode="overwrite"))
+    _step(
+        log, done, "usage_report_csv", f"{out}/reports/usage_report",
+        lambda t: profiling.export_usage_report(spark, root, t, mode="overwrite"),
+    )
     summaries = []
-    for order, (name, _, keys) in enumerate(LOAD_JOBS, start=1):
-        table = spark.read.parquet(done[name])
-        key = F.struct(*keys)
-        summaries.append(
-            table.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(key).alias("n_keys")).select(
-                F.lit(order).alias("step"),
-                F.lit(name).alias("load_table"),
-                F.lit(done[name]).alias("path"),
-                "n_rows",
-                "n_keys",
-                (F.col("n_rows") == F.col("n_keys")).alias("key_unique"),
-            )
-        )
+    for order, (name, _, keys) in enumerate(tables, start=1):
+        summaries.append(table_checks(spark.read.parquet(done[name]), keys).select(
+            F.lit(order).alias("step"), F.lit(name).alias("load_table"), F.lit(done[name]).alias("path"), "*"
+        ))
     return union_all(summaries)
+
+
+def table_checks(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of checks for a written load table."""
+    key_text = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
+    checks = table.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct(F.struct(*keys)).alias("n_keys"),
+        F.max(F.length(key_text)).alias("max_key_length"),
+    ).select(
+        "n_rows",
+        "n_keys",
+        (F.col("n_rows") == F.col("n_keys")).alias("key_unique"),
+        F.coalesce("max_key_length", F.lit(0)).alias("max_key_length"),
+        (F.coalesce("max_key_length", F.lit(0)) <= EXTERNAL_ID_WIDTH).alias("key_fits"),
+    )
+    if "is_primary" in table.columns and "owner_id" in table.columns:
+        several = (
+            table.filter("is_primary").groupBy("owner_id").count().agg(F.count_if(F.col("count") > 1).alias("owners_with_several_primaries"))
+        )
+        return _attach(checks, several)
+    return checks.withColumn("owners_with_several_primaries", F.lit(None).cast("bigint"))
+
+
+def _attach(one_row: DataFrame, other_one_row: DataFrame) -> DataFrame:
+    """Places two single-row results side by side (keyed on a constant so no cartesian plan is needed)."""
+    a = one_row.withColumn("_one", F.lit(1))
+    b = other_one_row.withColumn("_one", F.lit(1))
+    return a.join(b, "_one").drop("_one")

@@ -168,12 +168,31 @@ def usage_report(spark: SparkSession, root: str) -> DataFrame:
     return build_usage_report(Extracts(spark, root))
 
 
-def export_usage_report(spark: SparkSession, root: str, folder: str) -> str:
+def export_usage_report(spark: SparkSession, root: str, folder: str, mode: str = "errorifexists") -> str:
     """Writes the usage report as one CSV file; the report's size is bounded by schema width and code lists."""
-    build_usage_report(Extracts(spark, root)).coalesce(1).write.mode("errorifexists").option("header", True).csv(folder)
+    from giftwright.sources.files import write_load_file
+
+    write_load_file(build_usage_report(Extracts(spark, root)).coalesce(1), folder, mode=mode)
     return folder
 
 
+def text_column_report(table: DataFrame) -> DataFrame:
+    """Per text column of a load table: distinct values and the longest value, for sizing target fields."""
+    strings = [f.name for f in table.schema.fields if isinstance(f.dataType, StringType)]
+    return column_measures(
+        table,
+        {"n_distinct": lambda c, _t: F.count_distinct(c), "max_length": max_text_length},
+        strings,
+    ).select("column_name", F.col("n_distinct").cast("bigint").alias("n_distinct"), F.col("max_length").cast("int").alias("max_length"))
+
+
+def person_field_report(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct values and longest value of each text column of the person load table."""
+    from giftwright.plans.accounts import build_persons
+
+    return text_column_report(build_persons(Extracts(spark, root)))
+
+
 def picklist_values(spark: SparkSession, root: str) -> DataFrame:
     """Distinct values present in each mapped code column, flagged known or unknown."""
     src = Extracts(spark, root)

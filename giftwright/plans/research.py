@@ -70,6 +70,16 @@ def research_profiles(spark: SparkSession, root: str) -> DataFrame:
     return build_research_profiles(Extracts(spark, root))
 
 
+def constituent_research_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The profile load table: research profiles of owners who are constituents."""
+    return research_profiles(spark, root).filter(F.col("is_constituent"))
+
+
+def excluded_research_owners(spark: SparkSession, root: str) -> DataFrame:
+    """Research profiles whose owner is not a constituent: kept out of the profile load, listed for follow-up."""
+    return research_profiles(spark, root).filter(~F.col("is_constituent"))
+
+
 def _owned(src: Extracts, source: str) -> tuple[DataFrame, DataFrame]:
     """(accepted, quarantined) latest rows of one source, split by whether the owner exists."""
     rows = latest_research(src).filter(F.col("source_table") == source)

@@ -1,8 +1,15 @@
 """Streaming intake of ledger lines: outright gift transactions and daily fund totals.
 
 Lines arrive as files in a landing folder, in any order, possibly repeated,
-possibly long after their effective date. Progress lives in a checkpoint
-under the work folder, so a restarted stream resumes where it stopped.
+possibly long after their effective date. Repeats are removed by the
+stream's own keyed state (gift_key), and progress lives in a checkpoint
+under the work folder, so a restarted stream resumes where it stopped and a
+replayed micro-batch rewrites exactly its own output.
+
+Results are kept as deltas: each micro-batch writes only the rows it
+changed (and tombstones for rows that disappeared), and the current table
+is the newest delta row per key. The work per micro-batch follows the batch,
+not the whole ledger: no step re-aggregates every stored line.
 """
 
 from __future__ import annotations
@@ -10,28 +17,101 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftwright.operators.ledger import fund_of, money, of_type
-from giftwright.operators.merge import VersionedResult
+from giftwright.operators.ledger import fund_of, money, no_link, of_type, real_link
+from giftwright.operators.survivorship import pick_best
 from giftwright.plans.gifts import build_outright_gifts
 from giftwright.sources.extracts import Extracts
 from giftwright.sources.schemas import SCHEMAS
 
 
 def ledger_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Ledger lines arriving as parquet files, read with the declared schema."""
+    """Distinct ledger lines arriving as parquet files, read with the declared schema.
+
+    Rows equal in gift_key are copies, so keyed de-duplication in the
+    stream's state removes every repeat, however late it arrives.
+    """
+    lines = spark.readStream.schema(SCHEMAS["gifts"]).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
+    return lines.dropDuplicates(["gift_key"])
+
+
+def _missing(exc: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc)
+
+
+def current_from_deltas(spark: SparkSession, folder: str, keys: list[str], columns: list[str], schema: str) -> DataFrame:
+    """The newest delta row per key, tombstones removed."""
+    try:
+        deltas = spark.read.parquet(folder)
+    except Exception as exc:
+        if _missing(exc):
+            return spark.createDataFrame([], schema)
+        raise
+    newest = pick_best(deltas, keys, [F.col("batch").desc()])
+    return newest.filter(F.col("_present")).select(*columns)
+
+
+def _ids(df: DataFrame, col: str) -> DataFrame:
+    return df.select(F.col(col).alias("transaction_id"))
+
+
+def affected_transactions(new: DataFrame, lines: DataFrame) -> DataFrame:
+    """Transactions whose result a batch of new lines can change.
+
+    A new row can be a line of its own group, a joint line of its target's
+    group, the target of earlier joint lines, a header, or an honour link
+    that removes a line from its transaction; each case names the group.
+    """
+    key_group = lines.select(F.col("gift_key").alias("_k"), F.col("group_key").alias("_g"), "joint_key")
+    joint_keys = new.filter(of_type("g") & real_link("joint_key")).select(F.col("joint_key").alias("_k")).distinct()
+    joint_targets = key_group.join(joint_keys, "_k", "left_semi").select(F.col("_g").alias("transaction_id"))
+    honoured = new.filter(real_link("pledge_key")).select(F.col("honor_key").alias("_k")).distinct()
+    honoured_lines = key_group.join(honoured, "_k", "left_semi")
+    honoured_own = honoured_lines.filter(no_link("joint_key")).select(F.col("_g").alias("transaction_id"))
+    honoured_joint = honoured_lines.filter(real_link("joint_key")).select(F.col("joint_key").alias("_k"))
+    honoured_joint_targets = key_group.join(honoured_joint, "_k", "left_semi").select(F.col("_g").alias("transaction_id"))
     return (
-        spark.readStream.schema(SCHEMAS["gifts"]).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
+        _ids(new, "group_key")
+        .unionByName(_ids(new, "gift_key"))
+        .unionByName(joint_targets)
+        .unionByName(honoured_own)
+        .unionByName(honoured_joint_targets)
+        .distinct()
     )
 
 
+def transaction_slice(lines: DataFrame, affected: DataFrame) -> DataFrame:
+    """Every stored row the affected transactions depend on, found by key semi-joins.
+
+    Their lines and joint targets (rows of the affected groups), joint lines
+    pointing at those rows, their headers, and honour rows pointing at any
+    of these.
+    """
+    groups = affected.select(F.col("transaction_id").alias("_t"))
+    in_groups = lines.join(groups, F.col("group_key") == F.col("_t"), "left_semi")
+    group_keys = in_groups.select(F.col("gift_key").alias("_k"))
+    joint = lines.filter(real_link("joint_key")).join(group_keys, F.col("joint_key") == F.col("_k"), "left_semi")
+    headers = lines.join(groups, F.col("gift_key") == F.col("_t"), "left_semi")
+    rows = in_groups.unionByName(joint).unionByName(headers)
+    row_keys = rows.select(F.col("gift_key").alias("_k"))
+    honour = lines.filter(real_link("pledge_key")).join(row_keys, F.col("honor_key") == F.col("_k"), "left_semi")
+    return rows.unionByName(honour).distinct()
+
+
+TRANSACTION_COLUMNS = ["transaction_id", "donor_id", "amount", "gift_date", "tender", "campaign_id", "gift_type", "total_gap"]
+TRANSACTION_SCHEMA = (
+    "transaction_id bigint, donor_id string, amount decimal(19,4), gift_date date, tender string, "
+    "campaign_id string, gift_type string, total_gap decimal(19,4)"
+)
+
+
 class GiftIntake:
     """Outright gift transactions maintained from a stream of ledger lines.
 
-    Each micro-batch appends its new distinct lines (by gift_key, against the
-    lines of earlier batches only, so a replayed batch rewrites its own folder
-    identically) and then rebuilds the transactions from all lines, so a line
-    that arrived before its header or joint target is counted as soon as the
-    target arrives.
+    Each micro-batch stores its new distinct lines, finds the transactions
+    they can change, rebuilds just those from a key-filtered slice of the
+    stored lines, and writes them (with tombstones for transactions that no
+    longer exist) as that batch's delta. A line that arrived before its
+    header or joint target is counted as soon as the target arrives.
     """
 
     def __init__(self, spark: SparkSession, root: str, work: str):
@@ -39,26 +119,26 @@ class GiftIntake:
         self.root = root
         self.work = work.rstrip("/")
         self.lines_dir = f"{self.work}/lines"
-        self.transactions = VersionedResult(spark, f"{self.work}/transactions")
+        self.deltas_dir = f"{self.work}/transactions"
 
-    def _lines_before(self, batch_id: int) -> DataFrame | None:
-        try:
-            lines = self.spark.read.parquet(self.lines_dir)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return None
-            raise
-        return lines.filter(F.col("batch") < batch_id)
+    def _cut(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Writes a batch-sized intermediate once and reads it back, so later steps do not re-derive it."""
+        path = f"{self.work}/scratch/{name}/batch={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.dropDuplicates(["gift_key"])
-        earlier = self._lines_before(batch_id)
-        if earlier is not None:
-            new = new.join(earlier.select("gift_key"), "gift_key", "left_anti")
-        new.write.mode("overwrite").parquet(f"{self.lines_dir}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{self.lines_dir}/batch={batch_id}")
+        new = self.spark.read.schema(SCHEMAS["gifts"]).parquet(f"{self.lines_dir}/batch={batch_id}")
         lines = self.spark.read.parquet(self.lines_dir).filter(F.col("batch") <= batch_id).drop("batch")
-        src = Extracts(self.spark, self.root).replaced("gifts", lines)
-        self.transactions.publish(build_outright_gifts(src), str(batch_id))
+        affected = self._cut(affected_transactions(new, lines), "affected", batch_id)
+        rows = self._cut(transaction_slice(lines, affected), "slice", batch_id)
+        src = Extracts(self.spark, self.root).replaced("gifts", rows)
+        rebuilt = build_outright_gifts(src).join(affected, "transaction_id", "left_semi").withColumn("_present", F.lit(True))
+        delta = affected.join(rebuilt, "transaction_id", "left").withColumn(
+            "_present", F.coalesce(F.col("_present"), F.lit(False))
+        )
+        delta.write.mode("overwrite").parquet(f"{self.deltas_dir}/batch={batch_id}")
 
     def run(self, landing: str, files_per_trigger: int = 1) -> DataFrame:
         query = (
@@ -72,10 +152,7 @@ class GiftIntake:
         return self.current()
 
     def current(self) -> DataFrame:
-        out = self.transactions.read()
-        if out is None:
-            return build_outright_gifts(Extracts(self.spark, self.root).replaced("gifts", self.spark.createDataFrame([], SCHEMAS["gifts"])))
-        return out
+        return current_from_deltas(self.spark, self.deltas_dir, ["transaction_id"], TRANSACTION_COLUMNS, TRANSACTION_SCHEMA)
 
 
 def gift_intake(spark: SparkSession, landing: str, root: str, work: str, files_per_trigger: int = 1) -> DataFrame:
@@ -86,27 +163,39 @@ def gift_intake(spark: SparkSession, landing: str, root: str, work: str, files_p
 def daily_fund_totals_query(lines: DataFrame) -> DataFrame:
     """Giving per fund and day over distinct gift and payment lines of a stream.
 
-    De-duplication by gift_key keeps every key ever seen, with no watermark:
-    a back-dated line is counted however old its effective date.
+    The input is already de-duplicated by gift_key with no watermark, so a
+    back-dated line is counted however old its effective date.
     """
-    gifts = lines.filter(of_type("g", "y", "b")).dropDuplicates(["gift_key"])
+    gifts = lines.filter(of_type("g", "y", "b"))
     return gifts.groupBy(fund_of().alias("fund"), F.to_date("effective_date").alias("day")).agg(
         money(F.sum("amount")).alias("amount"), F.count(F.lit(1)).alias("n_lines")
     )
 
 
+FUND_TOTAL_COLUMNS = ["fund", "day", "amount", "n_lines"]
+
+
 def daily_fund_totals(spark: SparkSession, landing: str, work: str, files_per_trigger: int = 1) -> DataFrame:
-    """Runs the daily fund totals stream over everything in `landing` and returns the totals."""
+    """Runs the daily fund totals stream over everything in `landing` and returns the totals.
+
+    The aggregation runs in update mode: each micro-batch emits only the
+    (fund, day) totals it changed, written as that batch's delta.
+    """
     work = work.rstrip("/")
-    result = VersionedResult(spark, f"{work}/totals")
+    deltas = f"{work}/totals"
+
+    def write_delta(df: DataFrame, batch_id: int) -> None:
+        df.withColumn("_present", F.lit(True)).write.mode("overwrite").parquet(f"{deltas}/batch={batch_id}")
+
     totals = daily_fund_totals_query(ledger_stream(spark, landing, files_per_trigger))
     query = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, batch_id: result.publish(df, str(batch_id)))
+        totals.writeStream.outputMode("update")
+        .foreachBatch(write_delta)
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    out = result.read()
-    return out if out is not None else spark.createDataFrame([], "fund string, day date, amount decimal(19,4), n_lines bigint")
+    return current_from_deltas(
+        spark, deltas, ["fund", "day"], FUND_TOTAL_COLUMNS, "fund string, day date, amount decimal(19,4), n_lines bigint"
+    )

@@ -1,19 +1,52 @@
 """Research profiles maintained while research rows arrive as a stream.
 
-Every micro-batch is upserted into a current-state table of records (latest
-version per record_key), and profiles are rebuilt from that state, so a
-superseded version can never keep a presence flag set. The state table's
-commit log makes a replayed micro-batch a no-op.
+Exact repeats are removed by the stream's keyed state (record_key with
+modified_at). Each micro-batch stores its new versions, finds the owners
+whose profile can change (owners of the new rows and owners of the versions
+they may supersede), rebuilds those profiles from the latest version of
+every record those owners have ever held, and writes them, with tombstones
+for owners left without a counted row, as that batch's delta. A superseded
+version therefore never keeps a presence flag set, and the work per batch
+follows the batch rather than the whole research table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from giftwright.operators.merge import VersionedResult
-from giftwright.plans.research import counted_rows, profiles_from, research_state
+from giftwright.operators.survivorship import latest_version
+from giftwright.plans.research import counted_rows, profiles_from
 from giftwright.sources.extracts import Extracts
-from giftwright.sources.schemas import SCHEMAS
+from giftwright.sources.schemas import RESEARCH_SOURCES, SCHEMAS
+from giftwright.streaming.ledger import current_from_deltas
+
+PROFILE_COLUMNS = [
+    "profile_id",
+    "owner_id",
+    *[f"has_{s}" for s in RESEARCH_SOURCES],
+    "date_added",
+    "date_modified",
+    "is_constituent",
+]
+PROFILE_SCHEMA = (
+    "profile_id string, owner_id string, "
+    + ", ".join(f"has_{s} boolean" for s in RESEARCH_SOURCES)
+    + ", date_added timestamp_ntz, date_modified timestamp_ntz, is_constituent boolean"
+)
+
+
+def affected_owners(new: DataFrame, records: DataFrame) -> DataFrame:
+    """Owners of the new versions and of every stored version of the same records."""
+    keys = new.select("record_key").distinct()
+    earlier = records.join(keys, "record_key", "left_semi").select("owner_id")
+    return new.select("owner_id").unionByName(earlier).distinct()
+
+
+def owner_slice(records: DataFrame, owners: DataFrame) -> DataFrame:
+    """All stored versions of every record that any of the owners has held."""
+    held = records.join(owners, "owner_id", "left_semi").select("record_key").distinct()
+    return records.join(held, "record_key", "left_semi")
 
 
 class ResearchPresence:
@@ -21,19 +54,32 @@ class ResearchPresence:
         self.spark = spark
         self.root = root
         self.work = work.rstrip("/")
-        self.records = research_state(spark, f"{self.work}/records")
-        self.profiles = VersionedResult(spark, f"{self.work}/profiles")
+        self.records_dir = f"{self.work}/records"
+        self.deltas_dir = f"{self.work}/profiles"
+
+    def _cut(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        path = f"{self.work}/scratch/{name}/batch={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.records.apply(batch, f"epoch-{batch_id}")
+        batch.write.mode("overwrite").parquet(f"{self.records_dir}/batch={batch_id}")
+        new = self.spark.read.schema(SCHEMAS["research_records"]).parquet(f"{self.records_dir}/batch={batch_id}")
+        records = self.spark.read.parquet(self.records_dir).filter(F.col("batch") <= batch_id).drop("batch")
+        owners = self._cut(affected_owners(new, records), "owners", batch_id)
+        versions = self._cut(owner_slice(records, owners), "slice", batch_id)
+        latest = latest_version(versions, "record_key", "modified_at").join(owners, "owner_id", "left_semi")
         constituents = Extracts(self.spark, self.root).constituent_ids()
-        self.profiles.publish(profiles_from(counted_rows(self.records.rows()), constituents), str(batch_id))
+        rebuilt = profiles_from(counted_rows(latest), constituents).withColumn("_present", F.lit(True))
+        delta = owners.join(rebuilt, "owner_id", "left").withColumn("_present", F.coalesce(F.col("_present"), F.lit(False)))
+        delta.write.mode("overwrite").parquet(f"{self.deltas_dir}/batch={batch_id}")
 
     def run(self, landing: str, files_per_trigger: int = 1) -> DataFrame:
         stream = (
             self.spark.readStream.schema(SCHEMAS["research_records"])
             .option("maxFilesPerTrigger", files_per_trigger)
             .parquet(landing)
+            .dropDuplicates(["record_key", "modified_at"])
         )
         query = (
             stream.writeStream.foreachBatch(self.on_batch)
@@ -45,11 +91,7 @@ class ResearchPresence:
         return self.current()
 
     def current(self) -> DataFrame:
-        out = self.profiles.read()
-        if out is None:
-            constituents = Extracts(self.spark, self.root).constituent_ids()
-            return profiles_from(counted_rows(self.records.rows()), constituents)
-        return out
+        return current_from_deltas(self.spark, self.deltas_dir, ["owner_id"], PROFILE_COLUMNS, PROFILE_SCHEMA)
 
 
 def research_presence(spark: SparkSession, landing: str, root: str, work: str, files_per_trigger: int = 1) -> DataFrame:

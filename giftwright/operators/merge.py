@@ -99,15 +99,20 @@ class VersionedResult:
 
 
 class CurrentStateTable:
-    """Latest version per key of upserted records.
-
-    The merge is order-free and idempotent: per key the row with the
-    greatest stamp wins (versions tied on the stamp are identical copies),
-    and the distinct (key, stamp) pairs seen give the number of versions.
+    """Latest version per key of upserted records, kept as a log of applied batches.
+
+    Applying a batch writes only that batch's distinct rows (work in
+    proportion to the batch) and commits it. The current state is derived
+    from all committed batches: per key the row with the greatest stamp wins
+    (versions tied on the stamp are identical copies), and the distinct
+    (key, stamp) pairs give the number of versions. Both are order-free and
+    idempotent, so batches may arrive in any order or twice. `publish` writes
+    the derived state as a table, which also cuts its lineage.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: str, stamp: str, schema: StructType):
         self.spark = spark
+        self.folder = folder.rstrip("/")
         self.log = CommitLog(spark, folder)
         self.key = key
         self.stamp = stamp
@@ -117,36 +122,35 @@ class CurrentStateTable:
         """Commit log: one row per applied batch."""
         return self.log.entries()
 
-    def rows(self) -> DataFrame:
-        """Current state: one row per key, all record columns."""
-        _, state = self.log.head()
-        if state is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{state}/rows")
-
     def versions(self) -> DataFrame:
-        """Distinct (key, stamp) pairs seen so far."""
-        kv = StructType([self.schema[self.key], self.schema[self.stamp]])
-        _, state = self.log.head()
-        if state is None:
-            return self.spark.createDataFrame([], kv)
-        return self.spark.read.schema(kv).parquet(f"{state}/versions")
+        """Every distinct row of every committed batch."""
+        paths = [p for _, _, p in self.log._load()]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths).distinct()
 
     def apply(self, batch: DataFrame, batch_id: str) -> bool:
-        """Upserts one batch; returns False when the batch was applied before."""
+        """Records one batch; returns False when the batch was applied before."""
         if self.log.is_applied(batch_id):
             return False
         seq, _ = self.log.head()
-        batch = batch.select(*self.schema.fieldNames())
-        rows = self.rows().unionByName(batch)
-        versions = self.versions().unionByName(batch.select(self.key, self.stamp))
         target = self.log.new_version(seq + 1)
-        latest_version(rows.distinct(), self.key, self.stamp).write.parquet(f"{target}/rows")
-        versions.distinct().write.parquet(f"{target}/versions")
+        batch.select(*self.schema.fieldNames()).distinct().write.parquet(target)
         self.log.commit(seq + 1, batch_id, target)
         return True
 
+    def rows(self) -> DataFrame:
+        """Current state: one row per key, all record columns."""
+        return latest_version(self.versions(), self.key, self.stamp)
+
     def current(self) -> DataFrame:
         """Current rows with the number of distinct versions seen per key."""
-        counts = self.versions().groupBy(self.key).agg(F.count(F.lit(1)).alias("n_versions"))
-        return self.rows().join(counts, self.key, "left")
+        versions = self.versions()
+        counts = versions.groupBy(self.key).agg(F.count_distinct(self.stamp).alias("n_versions"))
+        return latest_version(versions, self.key, self.stamp).join(counts, self.key, "left")
+
+    def publish(self) -> DataFrame:
+        """Writes the current state (with version counts) as a new table and returns it."""
+        target = f"{self.folder}/current/{uuid.uuid4().hex[:12]}"
+        self.current().write.parquet(target)
+        return self.spark.read.parquet(target)

@@ -333,4 +333,4 @@ def merge_research_batches(spark: SparkSession, batches, folder: str) -> DataFra
     state = research_state(spark, folder)
     for batch_id, rows in batches:
         state.apply(rows, batch_id)
-    return state.current().select(*MERGE_COLUMNS, "n_versions")
+    return state.publish().select(*MERGE_COLUMNS, "n_versions")

@@ -191,6 +191,21 @@ def test_top_one_per_key_is_limited_before_the_shuffle(spark, small_root):
     assert "WindowGroupLimit" in plan
 
 
+def test_merge_restart_skips_applied_batches(spark, small_root):
+    from giftwright.plans.research import research_state
+    from giftwright.sources.extracts import Extracts
+
+    rows = Extracts(spark, small_root).raw("research_records")
+    folder = tempfile.mkdtemp(prefix="restart-")
+    first = research_state(spark, folder)
+    assert first.apply(rows.filter(F.col("source_table") == "rating"), "extract-1")
+    restarted = research_state(spark, folder)
+    assert not restarted.apply(rows.filter(F.col("source_table") == "rating"), "extract-1")
+    assert restarted.apply(rows.filter(F.col("source_table") != "rating"), "extract-2")
+    assert [r.batch_id for r in restarted.applied_batches().orderBy("seq").collect()] == ["extract-1", "extract-2"]
+    assert restarted.rows().count() == rows.select("record_key").distinct().count()
+
+
 def test_surrogate_ids_do_not_depend_on_partitioning(spark, small_root):
     from giftwright.plans.quality import dense_rank_ids
     from giftwright.sources.extracts import Extracts

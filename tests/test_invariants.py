@@ -137,6 +137,22 @@ def test_gift_stream_counts_late_headers_once(spark):
     }
 
 
+def test_gift_stream_resumes_without_double_counting(spark):
+    # Made-up ledger: a split gift whose second line and a repeat land after the stream stopped.
+    lines = [gift(7001, joint=1, donor="A", amount=10), gift(7002, group=7001, joint=1, donor="A", amount=5)]
+    root = make_extract(spark, {"gifts": lines, "constituents": [person("A")]})
+    from giftwright.sources.extracts import Extracts
+
+    raw = Extracts(spark, root).raw("gifts")
+    landing = _land(spark, [raw.filter(F.col("gift_key") == 7001)])
+    work = tempfile.mkdtemp(prefix="resume-")
+    first = gift_intake(spark, landing, root, work)
+    assert [(r.transaction_id, r.amount) for r in first.collect()] == [(7001, money(10))]
+    raw.coalesce(1).write.mode("append").parquet(landing)
+    again = gift_intake(spark, landing, root, work)
+    assert [(r.transaction_id, r.amount) for r in again.collect()] == [(7001, money(15))]
+
+
 def test_research_stream_drops_superseded_flags(spark):
     def rec(k, src, when):
         return {"record_key": k, "source_table": src, "owner_id": "0000000010", "created_at": T0, "modified_at": when}

@@ -50,9 +50,3 @@ def date_from_parts(year: str | Column, month: str | Column, day: str | Column)
         "-", F.lpad(y, 4, "0"), F.lpad(m, 2, "0"), F.lpad(d1, 2, "0")
     )
     return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
-
-
-def valid_year(year: str | Column) -> Column:
-    """The trimmed year as an int when it is a plausible calendar year, else NULL."""
-    y = tr(col(year))
-    return F.when(y.rlike("^[0-9]{4}$") & (y.cast("int") >= 1), y.cast("int"))

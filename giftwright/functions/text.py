@@ -58,8 +58,3 @@ def join_nonblank(sep: str, *parts: str | Column) -> Column:
     """Trimmed non-blank parts joined by `sep`; NULL when all are blank."""
     joined = F.concat_ws(sep, *[blank_null(p) for p in parts])
     return F.nullif(joined, F.lit(""))
-
-
-def code_length(c: str | Column) -> Column:
-    """Length without trailing blanks, as the legacy LEN counts."""
-    return F.length(rt(c))

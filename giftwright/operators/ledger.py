@@ -64,10 +64,15 @@ def resolve_transactions(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     junk links and links to missing rows drop.
     """
     own = lines.filter(no_link("joint_key")).withColumn("transaction_id", F.col("group_key"))
-    targets = ledger.select(F.col("gift_key").alias("_target_key"), F.col("group_key").alias("transaction_id"))
-    joint = lines.filter(real_link("joint_key")).join(
-        targets, F.col("joint_key") == F.col("_target_key"), "inner"
-    ).drop("_target_key")
+    joint_lines = lines.filter(real_link("joint_key"))
+    # Only ledger rows some joint line points at are looked up: the semi-join is
+    # pushed beneath the ledger's de-duplication, so the rest of the ledger is
+    # neither de-duplicated nor shuffled for this step.
+    wanted = joint_lines.select(F.col("joint_key").alias("_target_key")).distinct()
+    targets = ledger.select(F.col("gift_key").alias("_target_key"), F.col("group_key").alias("transaction_id")).join(
+        wanted, "_target_key", "left_semi"
+    )
+    joint = joint_lines.join(targets, F.col("joint_key") == F.col("_target_key"), "inner").drop("_target_key")
     return own.unionByName(joint)
 
 

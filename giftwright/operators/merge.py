@@ -70,6 +70,10 @@ class CommitLog:
         """Batch id to its version folder."""
         return {b: s for _, b, s in self._load()}
 
+    def folders(self) -> list[str]:
+        """Committed version folders, oldest first."""
+        return [s for _, _, s in self._load()]
+
     def new_version(self, seq: int) -> str:
         return f"{self.folder}/versions/{seq:010d}-{uuid.uuid4().hex[:8]}"
 
@@ -124,7 +128,7 @@ class CurrentStateTable:
 
     def versions(self) -> DataFrame:
         """Every distinct row of every committed batch."""
-        paths = [p for _, _, p in self.log._load()]
+        paths = self.log.folders()
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths).distinct()

@@ -10,6 +10,7 @@ written table, so a key that is not unique shows up at once.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,10 +93,16 @@ EXTERNAL_ID_WIDTH = 50  # longest external id the target accepts
 CSV_EXPORTS: tuple[tuple[str, str], ...] = (("users_csv", "users"),)
 
 
-def _step(log: CommitLog, done: dict[str, str], name: str, target: str, write: Callable[[str], object]) -> None:
-    """Runs one step unless the log records it; records it once its output is complete."""
+def _step(log: CommitLog, done: dict[str, str], name: str, folder: str, write: Callable[[str], object]) -> None:
+    """Runs one step unless the log records it; records it once its output is complete.
+
+    Each attempt writes to a fresh folder, so nothing earlier is ever
+    overwritten or removed; an attempt cut short leaves an unrecorded folder
+    that readers never see.
+    """
     if name in done:
         return
+    target = f"{folder}-{uuid.uuid4().hex[:12]}"
     write(target)
     seq, _ = log.head()
     log.commit(seq + 1, name, target)
@@ -117,13 +124,10 @@ def full_migration_run(spark: SparkSession, root: str, out: str | None = None) -
     tables = [(name, job, keys) for name, job, keys in LOAD_JOBS]
     tables.append(("research_profiles_excluded", research.excluded_research_owners, ("profile_id",)))
     for name, job, _ in tables:
-        _step(log, done, name, f"{out}/tables/{name}", lambda t, job=job: job(spark, root).write.mode("overwrite").parquet(t))
+        _step(log, done, name, f"{out}/tables/{name}", lambda t, job=job: job(spark, root).write.parquet(t))
     for name, table in CSV_EXPORTS:
-        _step(log, done, name, f"{out}/load_files/{table}", lambda t, table=table: write_load_file(spark.read.parquet(done[table]), t, mode="overwrite"))
-    _step(
-        log, done, "usage_report_csv", f"{out}/reports/usage_report",
-        lambda t: profiling.export_usage_report(spark, root, t, mode="overwrite"),
-    )
+        _step(log, done, name, f"{out}/load_files/{table}", lambda t, table=table: write_load_file(spark.read.parquet(done[table]), t))
+    _step(log, done, "usage_report_csv", f"{out}/reports/usage_report", lambda t: profiling.export_usage_report(spark, root, t))
     summaries = []
     for order, (name, _, keys) in enumerate(tables, start=1):
         summaries.append(table_checks(spark.read.parquet(done[name]), keys).select(

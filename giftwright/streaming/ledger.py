@@ -3,8 +3,11 @@
 Lines arrive as files in a landing folder, in any order, possibly repeated,
 possibly long after their effective date. Repeats are removed by the
 stream's own keyed state (gift_key), and progress lives in a checkpoint
-under the work folder, so a restarted stream resumes where it stopped and a
-replayed micro-batch rewrites exactly its own output.
+under the work folder, so a restarted stream resumes where it stopped.
+
+Each micro-batch writes into a fresh folder and is recorded in a commit log
+only when all of its output is complete; a replayed micro-batch that was
+recorded is skipped, and nothing is ever overwritten or removed.
 
 Results are kept as deltas: each micro-batch writes only the rows it
 changed (and tombstones for rows that disappeared), and the current table
@@ -18,12 +21,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftwright.operators.ledger import fund_of, money, no_link, of_type, real_link
+from giftwright.operators.merge import CommitLog
 from giftwright.operators.survivorship import pick_best
 from giftwright.plans.gifts import build_outright_gifts
 from giftwright.sources.extracts import Extracts
 from giftwright.sources.schemas import SCHEMAS
 
 
+class MicroBatches:
+    """Version folders of micro-batches, recorded in a commit log once complete."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.log = CommitLog(spark, folder)
+
+    def start(self, batch_id: int) -> tuple[int, str] | None:
+        """(sequence, fresh folder) for a new micro-batch; None when it was recorded before."""
+        if self.log.is_applied(str(batch_id)):
+            return None
+        seq, _ = self.log.head()
+        return seq + 1, self.log.new_version(seq + 1)
+
+    def finish(self, seq: int, batch_id: int, folder: str) -> None:
+        self.log.commit(seq, str(batch_id), folder)
+
+    def paths(self, part: str) -> list[str]:
+        return [f"{f}/{part}" for f in self.log.folders()]
+
+    def cut(self, df: DataFrame, path: str) -> DataFrame:
+        """Writes a batch-sized intermediate once and reads it back, so later steps do not re-derive it."""
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+
 def ledger_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
     """Distinct ledger lines arriving as parquet files, read with the declared schema.
 
@@ -34,19 +64,11 @@ def ledger_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1)
     return lines.dropDuplicates(["gift_key"])
 
 
-def _missing(exc: Exception) -> bool:
-    return "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc)
-
-
-def current_from_deltas(spark: SparkSession, folder: str, keys: list[str], columns: list[str], schema: str) -> DataFrame:
-    """The newest delta row per key, tombstones removed."""
-    try:
-        deltas = spark.read.parquet(folder)
-    except Exception as exc:
-        if _missing(exc):
-            return spark.createDataFrame([], schema)
-        raise
-    newest = pick_best(deltas, keys, [F.col("batch").desc()])
+def current_from_deltas(spark: SparkSession, paths: list[str], keys: list[str], columns: list[str], schema: str) -> DataFrame:
+    """The newest delta row per key over the committed deltas, tombstones removed."""
+    if not paths:
+        return spark.createDataFrame([], schema)
+    newest = pick_best(spark.read.parquet(*paths), keys, [F.col("batch").desc()])
     return newest.filter(F.col("_present")).select(*columns)
 
 
@@ -118,27 +140,26 @@ class GiftIntake:
         self.spark = spark
         self.root = root
         self.work = work.rstrip("/")
-        self.lines_dir = f"{self.work}/lines"
-        self.deltas_dir = f"{self.work}/transactions"
-
-    def _cut(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
-        """Writes a batch-sized intermediate once and reads it back, so later steps do not re-derive it."""
-        path = f"{self.work}/scratch/{name}/batch={batch_id}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        self.batches = MicroBatches(spark, self.work)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.lines_dir}/batch={batch_id}")
-        new = self.spark.read.schema(SCHEMAS["gifts"]).parquet(f"{self.lines_dir}/batch={batch_id}")
-        lines = self.spark.read.parquet(self.lines_dir).filter(F.col("batch") <= batch_id).drop("batch")
-        affected = self._cut(affected_transactions(new, lines), "affected", batch_id)
-        rows = self._cut(transaction_slice(lines, affected), "slice", batch_id)
+        started = self.batches.start(batch_id)
+        if started is None:
+            return
+        seq, folder = started
+        batch.write.parquet(f"{folder}/lines")
+        schema = SCHEMAS["gifts"]
+        new = self.spark.read.schema(schema).parquet(f"{folder}/lines")
+        lines = self.spark.read.schema(schema).parquet(*self.batches.paths("lines"), f"{folder}/lines")
+        affected = self.batches.cut(affected_transactions(new, lines), f"{folder}/affected")
+        rows = self.batches.cut(transaction_slice(lines, affected), f"{folder}/slice")
         src = Extracts(self.spark, self.root).replaced("gifts", rows)
         rebuilt = build_outright_gifts(src).join(affected, "transaction_id", "left_semi").withColumn("_present", F.lit(True))
         delta = affected.join(rebuilt, "transaction_id", "left").withColumn(
             "_present", F.coalesce(F.col("_present"), F.lit(False))
         )
-        delta.write.mode("overwrite").parquet(f"{self.deltas_dir}/batch={batch_id}")
+        delta.withColumn("batch", F.lit(seq)).write.parquet(f"{folder}/delta")
+        self.batches.finish(seq, batch_id, folder)
 
     def run(self, landing: str, files_per_trigger: int = 1) -> DataFrame:
         query = (
@@ -152,7 +173,9 @@ class GiftIntake:
         return self.current()
 
     def current(self) -> DataFrame:
-        return current_from_deltas(self.spark, self.deltas_dir, ["transaction_id"], TRANSACTION_COLUMNS, TRANSACTION_SCHEMA)
+        return current_from_deltas(
+            self.spark, self.batches.paths("delta"), ["transaction_id"], TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
+        )
 
 
 def gift_intake(spark: SparkSession, landing: str, root: str, work: str, files_per_trigger: int = 1) -> DataFrame:
@@ -182,10 +205,15 @@ def daily_fund_totals(spark: SparkSession, landing: str, work: str, files_per_tr
     (fund, day) totals it changed, written as that batch's delta.
     """
     work = work.rstrip("/")
-    deltas = f"{work}/totals"
+    batches = MicroBatches(spark, work)
 
     def write_delta(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("_present", F.lit(True)).write.mode("overwrite").parquet(f"{deltas}/batch={batch_id}")
+        started = batches.start(batch_id)
+        if started is None:
+            return
+        seq, folder = started
+        df.withColumn("_present", F.lit(True)).withColumn("batch", F.lit(seq)).write.parquet(f"{folder}/delta")
+        batches.finish(seq, batch_id, folder)
 
     totals = daily_fund_totals_query(ledger_stream(spark, landing, files_per_trigger))
     query = (
@@ -197,5 +225,5 @@ def daily_fund_totals(spark: SparkSession, landing: str, work: str, files_per_tr
     )
     query.awaitTermination()
     return current_from_deltas(
-        spark, deltas, ["fund", "day"], FUND_TOTAL_COLUMNS, "fund string, day date, amount decimal(19,4), n_lines bigint"
+        spark, batches.paths("delta"), ["fund", "day"], FUND_TOTAL_COLUMNS, "fund string, day date, amount decimal(19,4), n_lines bigint"
     )

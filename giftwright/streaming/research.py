@@ -19,7 +19,7 @@ from giftwright.operators.survivorship import latest_version
 from giftwright.plans.research import counted_rows, profiles_from
 from giftwright.sources.extracts import Extracts
 from giftwright.sources.schemas import RESEARCH_SOURCES, SCHEMAS
-from giftwright.streaming.ledger import current_from_deltas
+from giftwright.streaming.ledger import MicroBatches, current_from_deltas
 
 PROFILE_COLUMNS = [
     "profile_id",
@@ -54,25 +54,25 @@ class ResearchPresence:
         self.spark = spark
         self.root = root
         self.work = work.rstrip("/")
-        self.records_dir = f"{self.work}/records"
-        self.deltas_dir = f"{self.work}/profiles"
-
-    def _cut(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
-        path = f"{self.work}/scratch/{name}/batch={batch_id}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        self.batches = MicroBatches(spark, self.work)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.records_dir}/batch={batch_id}")
-        new = self.spark.read.schema(SCHEMAS["research_records"]).parquet(f"{self.records_dir}/batch={batch_id}")
-        records = self.spark.read.parquet(self.records_dir).filter(F.col("batch") <= batch_id).drop("batch")
-        owners = self._cut(affected_owners(new, records), "owners", batch_id)
-        versions = self._cut(owner_slice(records, owners), "slice", batch_id)
+        started = self.batches.start(batch_id)
+        if started is None:
+            return
+        seq, folder = started
+        schema = SCHEMAS["research_records"]
+        batch.write.parquet(f"{folder}/records")
+        new = self.spark.read.schema(schema).parquet(f"{folder}/records")
+        records = self.spark.read.schema(schema).parquet(*self.batches.paths("records"), f"{folder}/records")
+        owners = self.batches.cut(affected_owners(new, records), f"{folder}/owners")
+        versions = self.batches.cut(owner_slice(records, owners), f"{folder}/slice")
         latest = latest_version(versions, "record_key", "modified_at").join(owners, "owner_id", "left_semi")
         constituents = Extracts(self.spark, self.root).constituent_ids()
         rebuilt = profiles_from(counted_rows(latest), constituents).withColumn("_present", F.lit(True))
         delta = owners.join(rebuilt, "owner_id", "left").withColumn("_present", F.coalesce(F.col("_present"), F.lit(False)))
-        delta.write.mode("overwrite").parquet(f"{self.deltas_dir}/batch={batch_id}")
+        delta.withColumn("batch", F.lit(seq)).write.parquet(f"{folder}/delta")
+        self.batches.finish(seq, batch_id, folder)
 
     def run(self, landing: str, files_per_trigger: int = 1) -> DataFrame:
         stream = (
@@ -91,7 +91,7 @@ class ResearchPresence:
         return self.current()
 
     def current(self) -> DataFrame:
-        return current_from_deltas(self.spark, self.deltas_dir, ["owner_id"], PROFILE_COLUMNS, PROFILE_SCHEMA)
+        return current_from_deltas(self.spark, self.batches.paths("delta"), ["owner_id"], PROFILE_COLUMNS, PROFILE_SCHEMA)
 
 
 def research_presence(spark: SparkSession, landing: str, root: str, work: str, files_per_trigger: int = 1) -> DataFrame:

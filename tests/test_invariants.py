@@ -1,4 +1,4 @@
-"""Invariants and plan shape over the driver-sized extracts and small made-up ones."""
+"""Invariants and plan shape over the sample extracts and small made-up ones."""
 
 from __future__ import annotations
 

@@ -96,6 +96,7 @@ def test_seasons(spark):
 
 
 def test_households(spark):
+    # Made-up people and partner edges, one pair per rule of the primary election.
     cc = [code("constituent_code", "AL", "Alumni"), code("constituent_code", "FR", "Friend"), code("constituent_code", "PA", "Parent")]
     people = [
         person("0000000101", constituent_code="AL", deceased_date=T0),

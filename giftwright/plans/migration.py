@@ -10,8 +10,10 @@ written table, so a key that is not unique shows up at once.
 from __future__ import annotations
 
 import re
+import threading
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +95,9 @@ EXTERNAL_ID_WIDTH = 50  # longest external id the target accepts
 CSV_EXPORTS: tuple[tuple[str, str], ...] = (("users_csv", "users"),)
 
 
+_LOG_LOCK = threading.Lock()
+
+
 def _step(log: CommitLog, done: dict[str, str], name: str, folder: str, write: Callable[[str], object]) -> None:
     """Runs one step unless the log records it; records it once its output is complete.
 
@@ -104,17 +109,20 @@ def _step(log: CommitLog, done: dict[str, str], name: str, folder: str, write: C
         return
     target = f"{folder}-{uuid.uuid4().hex[:12]}"
     write(target)
-    seq, _ = log.head()
-    log.commit(seq + 1, name, target)
-    done[name] = target
+    with _LOG_LOCK:
+        seq, _ = log.head()
+        log.commit(seq + 1, name, target)
+        done[name] = target
 
 
-def full_migration_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def full_migration_run(spark: SparkSession, root: str, out: str | None = None, concurrency: int = 4) -> DataFrame:
     """Runs every step not yet completed in `out` and returns a check summary per written table.
 
     Steps: each load table (Parquet), the research owners excluded from the
     profile load, CSV load files for the loader, and the profiling report as
-    one CSV file. The summary gives rows, distinct keys, whether the key is
+    one CSV file. Load tables are numbered in the order the target loads
+    them; since each reads only the extracts, up to `concurrency` are
+    written at once, and files derived from a table wait for it. The summary gives rows, distinct keys, whether the key is
     unique, the longest key against the target's external-id width, and the
     owners holding more than one primary row.
     """
@@ -123,8 +131,16 @@ def full_migration_run(spark: SparkSession, root: str, out: str | None = None) -
     done = log.applied()
     tables = [(name, job, keys) for name, job, keys in LOAD_JOBS]
     tables.append(("research_profiles_excluded", research.excluded_research_owners, ("profile_id",)))
-    for name, job, _ in tables:
-        _step(log, done, name, f"{out}/tables/{name}", lambda t, job=job: job(spark, root).write.parquet(t))
+    # Load tables read only the extracts, so up to `concurrency` are written at once.
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        list(
+            pool.map(
+                lambda step: _step(
+                    log, done, step[0], f"{out}/tables/{step[0]}", lambda t: step[1](spark, root).write.parquet(t)
+                ),
+                tables,
+            )
+        )
     for name, table in CSV_EXPORTS:
         _step(log, done, name, f"{out}/load_files/{table}", lambda t, table=table: write_load_file(spark.read.parquet(done[table]), t))
     _step(log, done, "usage_report_csv", f"{out}/reports/usage_report", lambda t: profiling.export_usage_report(spark, root, t))

@@ -33,6 +33,49 @@ def test_backfill_and_delete_set(spark):
     assert [tuple(r) for r in delete_set(snapshot, staged, "household_key").collect()] == [("A9", "0009H")]
 
 
+def test_result_file_triage(spark, tmp_path):
+    from giftwright.plans.loadcheck import triage_load_errors_of
+    from giftwright.sources.files import read_result_file
+
+    # Made-up loader result file: two failures with a class and value, one without a colon, one success.
+    path = tmp_path / "results.csv"
+    path.write_text(
+        'row_key,Id,Error\n'
+        'a1,,"STRING_TOO_LONG:street"\n'
+        'a2,,"STRING_TOO_LONG:street"\n'
+        'a3,,"timeout"\n'
+        'a4,001X,\n'
+    )
+    results = read_result_file(spark, str(path))
+    got = {(r.error_class, r.offending_value, r.n_rows, r.example_key) for r in triage_load_errors_of(results).collect()}
+    assert got == {("STRING_TOO_LONG", "street", 2, "a1"), ("timeout", None, 1, "a3")}
+
+
+def test_staged_tables_read_back(spark):
+    from builders import T0, make_extract
+    from giftwright.plans.staging import QUARANTINED, stage_raw_extracts, staged_table
+
+    # Made-up phones: one padded row, one exact repeat, one with no owner.
+    phones = [
+        {"phone_key": 1, "owner_id": "0000000010", "phone_number": "555 ", "phone_type": "h ", "created_at": T0, "modified_at": T0},
+        {"phone_key": 1, "owner_id": "0000000010", "phone_number": "555 ", "phone_type": "h ", "created_at": T0, "modified_at": T0},
+        {"phone_key": 2, "owner_id": None, "phone_number": "777", "phone_type": "c", "created_at": T0, "modified_at": T0},
+    ]
+    jobs = [{"job_key": 5, "owner_id": "0000000010", "status": "act ", "created_at": T0, "modified_at": T0}]
+    root = make_extract(spark, {"phones": phones, "jobs": jobs})
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="staged-") + "/run"
+    counts = {r.table_name: r for r in stage_raw_extracts(spark, root, folder).collect()}
+    p = counts["phones"]
+    assert (p.rows_read, p.repeats_dropped, p.quarantined, p.rows_kept) == (3, 1, 1, 1)
+    kept = staged_table(spark, folder, "phones").collect()
+    assert [(r.phone_key, r.phone_number, r.phone_type, r.stage_copies) for r in kept] == [(1, "555", "h", 2)]
+    bad = staged_table(spark, folder, "phones", QUARANTINED).collect()
+    assert [(r.phone_key, r.stage_reason) for r in bad] == [(2, "NULL owner_id")]
+    assert [r.status for r in staged_table(spark, folder, "jobs").collect()] == ["act"]
+
+
 def test_external_id(spark):
     df = spark.createDataFrame([(12, 34)], "a bigint, b bigint")
     assert df.select(external_id("a", "b", sep="-", suffix="_CCR")).first()[0] == "12-34_CCR"

@@ -58,6 +58,29 @@ def test_due_dates_and_schedule(spark):
     )
 
 
+def test_due_date_match_within_the_same_day(spark):
+    # Made-up pledge: dues at midnight; payments later that day, at the same instant, and days later.
+    d = dt.datetime
+    lines = [
+        gift(7501, gtype="p", amount=10),
+        gift(7601, gtype="y", pledge=7501, amount=1, effective_date=d(2024, 4, 1, 15, 0)),
+        gift(7602, gtype="y", pledge=7501, amount=1, effective_date=d(2024, 5, 1)),
+        gift(7603, gtype="y", pledge=7501, amount=1, effective_date=d(2024, 5, 9)),
+    ]
+    inst = [
+        {"inst_key": 8501, "pledge_key": 7501, "due_date": d(2024, 4, 1), "due_amount": money(5), "balance_amount": money(5), "created_at": T0, "modified_at": T0},
+        {"inst_key": 8502, "pledge_key": 7501, "due_date": d(2024, 5, 1), "due_amount": money(5), "balance_amount": money(0), "created_at": T0, "modified_at": T0},
+    ]
+    root = make_extract(spark, {"gifts": lines, "installments": inst})
+    rows = {r.schedule_id: r.due_date for r in pledges.commitment_schedules(spark, root).collect()}
+    assert rows == {
+        "7601p": dt.date(2024, 4, 1),
+        "7602p": dt.date(2024, 4, 1),
+        "7603p": dt.date(2024, 5, 1),
+        "8501i": dt.date(2024, 4, 1),
+    }
+
+
 def test_payment_routes(spark):
     # Made-up pledges with balances 50 (open), 0 (closed) and -5 (overpaid), one payment each.
     lines = [

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -90,8 +90,11 @@ def build_expand_lookup_codes(src: Extracts) -> DataFrame:
         F.col("code_table").alias("lookup_table"), rt("code").alias("code"), F.trim("value").alias("label")
     )
     joined = lk.join(F.broadcast(codes), "lookup_table", "inner")
-    numbered = top_k(joined, ["table_name", "column_name"], [F.col("code"), F.col("label")], 1 << 30, "code_number")
-    return numbered.select("table_name", "column_name", F.col("code_number").cast("int").alias("code_number"), "code", "label")
+    # Numbering runs over one column's code list at a time, which the fixed-size code table bounds.
+    order = Window.partitionBy("table_name", "column_name").orderBy("code", "label")
+    return joined.select(
+        "table_name", "column_name", F.row_number().over(order).cast("int").alias("code_number"), "code", "label"
+    )
 
 
 def expand_lookup_codes(spark: SparkSession, root: str) -> DataFrame:

@@ -28,8 +28,16 @@ from giftwright.sources.extracts import Extracts
 from giftwright.sources.schemas import SCHEMAS
 
 
+COMPACTION = "compaction-"
+
+
 class MicroBatches:
-    """Version folders of micro-batches, recorded in a commit log once complete."""
+    """Version folders of micro-batches, recorded in a commit log once complete.
+
+    A compaction folder holds full copies (stored rows and current result);
+    readers start from the newest one, so history before it is never read
+    again (it is kept, not deleted).
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -46,7 +54,21 @@ class MicroBatches:
         self.log.commit(seq, str(batch_id), folder)
 
     def paths(self, part: str) -> list[str]:
-        return [f"{f}/{part}" for f in self.log.folders()]
+        """Folders of `part` from the newest compaction (if any) onwards."""
+        entries = self.log._load()
+        start = max((i for i, (_, b, _) in enumerate(entries) if b.startswith(COMPACTION)), default=0)
+        return [f"{s}/{part}" for _, _, s in entries[start:]]
+
+    def compact(self, parts: dict[str, DataFrame]) -> None:
+        """Writes full copies of the given parts as one new folder; later reads start there."""
+        seq, _ = self.log.head()
+        folder = self.log.new_version(seq + 1)
+        for part, df in parts.items():
+            df.write.parquet(f"{folder}/{part}")
+        self.log.commit(seq + 1, f"{COMPACTION}{seq + 1}", folder)
+
+    def next_seq(self) -> int:
+        return self.log.head()[0] + 1
 
     def cut(self, df: DataFrame, path: str) -> DataFrame:
         """Writes a batch-sized intermediate once and reads it back, so later steps do not re-derive it."""
@@ -136,17 +158,31 @@ class GiftIntake:
     header or joint target is counted as soon as the target arrives.
     """
 
-    def __init__(self, spark: SparkSession, root: str, work: str):
+    def __init__(self, spark: SparkSession, root: str, work: str, compact_every: int | None = None):
         self.spark = spark
         self.root = root
         self.work = work.rstrip("/")
         self.batches = MicroBatches(spark, self.work)
+        self.compact_every = compact_every
+
+    def compact(self) -> None:
+        """Folds the stored lines and the current transactions into one folder."""
+        seq = self.batches.next_seq()
+        lines = self.spark.read.schema(SCHEMAS["gifts"]).parquet(*self.batches.paths("lines"))
+        current = self.current().withColumn("_present", F.lit(True)).withColumn("batch", F.lit(seq))
+        self.batches.compact({"lines": lines, "delta": current})
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         started = self.batches.start(batch_id)
         if started is None:
             return
         seq, folder = started
+        self._apply(batch, seq, folder)
+        self.batches.finish(seq, batch_id, folder)
+        if self.compact_every and seq % self.compact_every == 0:
+            self.compact()
+
+    def _apply(self, batch: DataFrame, seq: int, folder: str) -> None:
         batch.write.parquet(f"{folder}/lines")
         schema = SCHEMAS["gifts"]
         new = self.spark.read.schema(schema).parquet(f"{folder}/lines")
@@ -159,7 +195,6 @@ class GiftIntake:
             "_present", F.coalesce(F.col("_present"), F.lit(False))
         )
         delta.withColumn("batch", F.lit(seq)).write.parquet(f"{folder}/delta")
-        self.batches.finish(seq, batch_id, folder)
 
     def run(self, landing: str, files_per_trigger: int = 1) -> DataFrame:
         query = (
@@ -178,9 +213,15 @@ class GiftIntake:
         )
 
 
-def gift_intake(spark: SparkSession, landing: str, root: str, work: str, files_per_trigger: int = 1) -> DataFrame:
-    """Runs the gift intake stream over everything in `landing` and returns the current transactions."""
-    return GiftIntake(spark, root, work).run(landing, files_per_trigger)
+def gift_intake(
+    spark: SparkSession, landing: str, root: str, work: str, files_per_trigger: int = 1, compact_every: int | None = None
+) -> DataFrame:
+    """Runs the gift intake stream over everything in `landing` and returns the current transactions.
+
+    With `compact_every`, every that many micro-batches the stored lines and
+    current transactions are folded into one folder that later reads start from.
+    """
+    return GiftIntake(spark, root, work, compact_every).run(landing, files_per_trigger)
 
 
 def daily_fund_totals_query(lines: DataFrame) -> DataFrame:

@@ -50,17 +50,31 @@ def owner_slice(records: DataFrame, owners: DataFrame) -> DataFrame:
 
 
 class ResearchPresence:
-    def __init__(self, spark: SparkSession, root: str, work: str):
+    def __init__(self, spark: SparkSession, root: str, work: str, compact_every: int | None = None):
         self.spark = spark
         self.root = root
         self.work = work.rstrip("/")
         self.batches = MicroBatches(spark, self.work)
+        self.compact_every = compact_every
+
+    def compact(self) -> None:
+        """Folds the stored versions and the current profiles into one folder."""
+        seq = self.batches.next_seq()
+        records = self.spark.read.schema(SCHEMAS["research_records"]).parquet(*self.batches.paths("records"))
+        current = self.current().withColumn("_present", F.lit(True)).withColumn("batch", F.lit(seq))
+        self.batches.compact({"records": records, "delta": current})
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         started = self.batches.start(batch_id)
         if started is None:
             return
         seq, folder = started
+        self._apply(batch, seq, folder)
+        self.batches.finish(seq, batch_id, folder)
+        if self.compact_every and seq % self.compact_every == 0:
+            self.compact()
+
+    def _apply(self, batch: DataFrame, seq: int, folder: str) -> None:
         schema = SCHEMAS["research_records"]
         batch.write.parquet(f"{folder}/records")
         new = self.spark.read.schema(schema).parquet(f"{folder}/records")
@@ -72,7 +86,6 @@ class ResearchPresence:
         rebuilt = profiles_from(counted_rows(latest), constituents).withColumn("_present", F.lit(True))
         delta = owners.join(rebuilt, "owner_id", "left").withColumn("_present", F.coalesce(F.col("_present"), F.lit(False)))
         delta.withColumn("batch", F.lit(seq)).write.parquet(f"{folder}/delta")
-        self.batches.finish(seq, batch_id, folder)
 
     def run(self, landing: str, files_per_trigger: int = 1) -> DataFrame:
         stream = (
@@ -94,6 +107,8 @@ class ResearchPresence:
         return current_from_deltas(self.spark, self.batches.paths("delta"), ["owner_id"], PROFILE_COLUMNS, PROFILE_SCHEMA)
 
 
-def research_presence(spark: SparkSession, landing: str, root: str, work: str, files_per_trigger: int = 1) -> DataFrame:
+def research_presence(
+    spark: SparkSession, landing: str, root: str, work: str, files_per_trigger: int = 1, compact_every: int | None = None
+) -> DataFrame:
     """Runs the research stream over everything in `landing` and returns the current profiles."""
-    return ResearchPresence(spark, root, work).run(landing, files_per_trigger)
+    return ResearchPresence(spark, root, work, compact_every).run(landing, files_per_trigger)

@@ -137,6 +137,18 @@ def test_gift_stream_counts_late_headers_once(spark):
     }
 
 
+def test_gift_stream_compaction_keeps_results(spark):
+    # Made-up ledger spread over five landing files, compacted every second micro-batch.
+    lines = [gift(7100 + i, group=7100, joint=1, donor="A", amount=i + 1) for i in range(5)]
+    root = make_extract(spark, {"gifts": lines, "constituents": [person("A")]})
+    from giftwright.sources.extracts import Extracts
+
+    raw = Extracts(spark, root).raw("gifts")
+    landing = _land(spark, [raw.filter(F.col("gift_key") == 7100 + i) for i in (3, 0, 4, 1, 2)])
+    got = gift_intake(spark, landing, root, tempfile.mkdtemp(prefix="compact-"), compact_every=2)
+    assert [(r.transaction_id, r.amount) for r in got.collect()] == [(7100, money(15))]
+
+
 def test_gift_stream_resumes_without_double_counting(spark):
     # Made-up ledger: a split gift whose second line and a repeat land after the stream stopped.
     lines = [gift(7001, joint=1, donor="A", amount=10), gift(7002, group=7001, joint=1, donor="A", amount=5)]
@@ -164,7 +176,7 @@ def test_research_stream_drops_superseded_flags(spark):
 
     raw = Extracts(spark, root).raw("research_records")
     landing = _land(spark, [raw.filter(F.col("modified_at") > T0.replace(year=2020, month=6)), raw])
-    got = research_presence(spark, landing, root, tempfile.mkdtemp(prefix="presence-"))
+    got = research_presence(spark, landing, root, tempfile.mkdtemp(prefix="presence-"), compact_every=1)
     (p,) = got.collect()
     assert p.has_screening and not p.has_media
     assert spark_rows(got) == spark_rows(research.research_profiles(spark, root))

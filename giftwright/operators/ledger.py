@@ -87,9 +87,15 @@ def outright_lines(ledger: DataFrame) -> DataFrame:
 
 
 def with_header(txns: DataFrame, ledger: DataFrame, key: str, cols: list[str], prefix: str = "h_") -> DataFrame:
-    """Attaches attributes of the header line (gift_key == key); txns without one drop."""
+    """Attaches attributes of the header line (gift_key == key); txns without one drop.
+
+    `ledger` may be the raw ledger with exact repeats: rows equal in gift_key
+    are copies, so repeated headers give identical joined rows, and only the
+    joined result (one row per transaction) is de-duplicated. This avoids
+    de-duplicating the whole ledger just to look up headers.
+    """
     header = ledger.select(F.col("gift_key").alias("_hkey"), *[F.col(c).alias(prefix + c) for c in cols])
-    return txns.join(header, F.col(key) == F.col("_hkey"), "inner").drop("_hkey")
+    return txns.join(header, F.col(key) == F.col("_hkey"), "inner").drop("_hkey").distinct()
 
 
 def rollup_transactions(lines: DataFrame) -> DataFrame:

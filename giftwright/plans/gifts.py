@@ -61,7 +61,7 @@ def build_outright_gifts(src: Extracts) -> DataFrame:
     lines = outright_lines(led)
     txns = rollup_transactions(lines)
     txns = with_header(
-        txns, led, "transaction_id",
+        txns, src.raw("gifts"), "transaction_id",
         ["donor_id", "effective_date", "tender", "stated_total", "campaign_code", "solicitation_code"],
     )
     sol = solicitation_campaigns(src)
@@ -88,8 +88,7 @@ def outright_gifts(spark: SparkSession, root: str) -> DataFrame:
 
 def build_gift_allocations(src: Extracts) -> DataFrame:
     lines = transaction_lines(src)
-    led = ledger(src)
-    totals = with_header(rollup_transactions(lines), led, "transaction_id", [])
+    totals = with_header(rollup_transactions(lines), src.raw("gifts"), "transaction_id", [])
     return allocate_by_fund(lines, "transaction_id", totals, "transaction_id")
 
 
@@ -99,9 +98,8 @@ def gift_allocations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_gift_soft_credits(src: Extracts) -> DataFrame:
-    led = ledger(src)
     lines = transaction_lines(src)
-    txns = with_header(rollup_transactions(lines), led, "transaction_id", ["donor_id"])
+    txns = with_header(rollup_transactions(lines), src.raw("gifts"), "transaction_id", ["donor_id"])
     return soft_credit_rows(lines, "transaction_id", txns, "h_donor_id", txns, "transaction_id")
 
 

@@ -1,0 +1 @@
+"""Column expressions: text, dates, contact points, constituent kinds and value rules."""

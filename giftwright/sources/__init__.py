@@ -1,0 +1 @@
+"""Declared schemas, extract readers and load-file writers."""

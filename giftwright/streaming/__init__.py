@@ -1,0 +1 @@
+"""Structured Streaming intake of ledger lines and research rows."""

@@ -106,10 +106,12 @@ def affected_transactions(new: DataFrame, lines: DataFrame) -> DataFrame:
     that removes a line from its transaction; each case names the group.
     """
     key_group = lines.select(F.col("gift_key").alias("_k"), F.col("group_key").alias("_g"), "joint_key")
-    joint_keys = new.filter(of_type("g") & real_link("joint_key")).select(F.col("joint_key").alias("_k")).distinct()
-    joint_targets = key_group.join(joint_keys, "_k", "left_semi").select(F.col("_g").alias("transaction_id"))
-    honoured = new.filter(real_link("pledge_key")).select(F.col("honor_key").alias("_k")).distinct()
-    honoured_lines = key_group.join(honoured, "_k", "left_semi")
+    # Joint targets and honoured lines are looked up in one pass over the stored lines.
+    joint_keys = new.filter(of_type("g") & real_link("joint_key")).select(F.col("joint_key").alias("_k"), F.lit("j").alias("_why"))
+    honoured = new.filter(real_link("pledge_key")).select(F.col("honor_key").alias("_k"), F.lit("h").alias("_why"))
+    found = key_group.join(joint_keys.unionByName(honoured).distinct(), "_k", "inner")
+    joint_targets = found.filter(F.col("_why") == "j").select(F.col("_g").alias("transaction_id"))
+    honoured_lines = found.filter(F.col("_why") == "h")
     honoured_own = honoured_lines.filter(no_link("joint_key")).select(F.col("_g").alias("transaction_id"))
     honoured_joint = honoured_lines.filter(real_link("joint_key")).select(F.col("joint_key").alias("_k"))
     honoured_joint_targets = key_group.join(honoured_joint, "_k", "left_semi").select(F.col("_g").alias("transaction_id"))

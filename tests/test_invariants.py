@@ -219,6 +219,26 @@ def test_top_one_per_key_is_limited_before_the_shuffle(spark, small_root):
     assert "WindowGroupLimit" in plan
 
 
+def test_triage_matches_a_brute_force_grouping(spark, small_root):
+    from collections import defaultdict
+
+    from giftwright.plans.loadcheck import preload_results, triage_load_errors
+
+    expected = defaultdict(lambda: [0, None])
+    for r in preload_results(spark, small_root).collect():
+        if r.Id is not None:
+            continue
+        cls, sep, value = r.Error.partition(":")
+        key = (r.load_table, cls.strip(), value if sep else None)
+        expected[key][0] += 1
+        expected[key][1] = r.row_key if expected[key][1] is None else min(expected[key][1], r.row_key)
+    got = {
+        (r.load_table, r.error_class, r.offending_value): [r.n_rows, r.example_key]
+        for r in triage_load_errors(spark, small_root).collect()
+    }
+    assert got == dict(expected)
+
+
 def test_merge_restart_skips_applied_batches(spark, small_root):
     from giftwright.plans.research import research_state
     from giftwright.sources.extracts import Extracts

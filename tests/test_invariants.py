@@ -239,6 +239,26 @@ def test_triage_matches_a_brute_force_grouping(spark, small_root):
     assert got == dict(expected)
 
 
+def test_reports_match_brute_force(spark, small_root):
+    from collections import Counter
+
+    from giftwright.plans.accounts import persons
+    from giftwright.plans.households import households, primaries_in_several_households
+
+    rows = persons(spark, small_root).collect()
+    text_cols = [f.name for f in persons(spark, small_root).schema.fields if f.dataType.simpleString() == "string"]
+    expected = {}
+    for c in text_cols:
+        values = [r[c] for r in rows if r[c] is not None]
+        lengths = [len(v.rstrip(" ")) for v in values]
+        expected[c] = (len(set(values)), max(lengths) if lengths else None)
+    got = {r.column_name: (r.n_distinct, r.max_length) for r in profiling.person_field_report(spark, small_root).collect()}
+    assert got == expected
+    heads = Counter(r.primary_id for r in households(spark, small_root).collect())
+    several = {k: v for k, v in heads.items() if v > 1}
+    assert {r.primary_id: r.n_households for r in primaries_in_several_households(spark, small_root).collect()} == several
+
+
 def test_merge_restart_skips_applied_batches(spark, small_root):
     from giftwright.plans.research import research_state
     from giftwright.sources.extracts import Extracts

@@ -316,3 +316,10 @@ select user_id, last_name, first_name,
        coalesce(active = 'Y', false) as is_active
 from p
 """
+
+REJECTED_NAME_TYPES_SQL = """
+select distinct n.*, cast(null as varchar) as name_type_label
+from names n
+where n.owner_id in (select constituent_id from constituents)
+  and coalesce(rtrim(n.name_type) not in (select rtrim(code) from code_values where code_table = 'name_type'), true)
+"""

@@ -379,3 +379,9 @@ from constituents c left join a on a.owner_id = c.constituent_id left join ak on
 left join p on p.owner_id = c.constituent_id left join ec on ec.owner_id = c.constituent_id
 left join ep on ep.owner_id = c.constituent_id
 """
+
+REJECTED_PHONE_TYPES_SQL = """
+select p.* from phones p
+where p.owner_id in (select constituent_id from constituents)
+  and coalesce(rtrim(p.phone_type) not in (select rtrim(code) from code_values where code_table = 'phone_type'), true)
+"""

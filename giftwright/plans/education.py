@@ -289,3 +289,9 @@ select 'con' || n || '_' || school_key as id, school_key, owner_id,
 from sl left join c on c.code = sl.code
 where coalesce(trim(sl.code), '') <> '' and owner_id in (select constituent_id from constituents)
 """
+
+REJECTED_INSTITUTION_CODES_SQL = f"""
+select s.school_key, s.owner_id, s.institution_code from schools s
+where s.owner_id in {_PERSON}
+  and coalesce(rtrim(s.institution_code) not in (select rtrim(code) from code_values where code_table = 'institution'), true)
+"""

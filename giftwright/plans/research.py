@@ -334,3 +334,16 @@ def merge_research_batches(spark: SparkSession, batches, folder: str) -> DataFra
     for batch_id, rows in batches:
         state.apply(rows, batch_id)
     return state.publish().select(*MERGE_COLUMNS, "n_versions")
+
+REJECTED_FINANCE_TYPES_SQL = f"""
+with {_LATEST}
+select * from lr where source_table = 'finance'
+  and coalesce(rtrim(type_code) not in (select rtrim(code) from code_values where code_table = 'finance_type'), true)
+"""
+
+RESEARCH_QUARANTINE_SQL = f"""
+with {_LATEST}
+select *, 'owner is not a constituent' as reason from lr
+where source_table in ('finance', 'prospect_note', 'demographic', 'rating')
+  and owner_id not in (select constituent_id from constituents)
+"""

@@ -132,16 +132,12 @@ def judge(docs: DataFrame, least_words: int = 50, most_repeats: float = 0.5) ->
     )
     by_source = _limits(sketches, ["lang_key", "source_key"], "own")
     by_language = _limits(sketches, ["lang_key"], "language")
-    overall = _limits(sketches.withColumn("all_rows", F.lit(1)), ["all_rows"], "overall")
-    held = (
-        rows.withColumn("all_rows", F.lit(1))
-        .join(by_source, ["lang_key", "source_key"], "left")
-        .join(by_language, "lang_key", "left")
-        .join(F.broadcast(overall), "all_rows", "left")  # one row at most
-    )
+    overall = _limits(sketches, [], "overall").first() or {}  # one row at most
+    held = rows.join(by_source, ["lang_key", "source_key"], "left").join(by_language, "lang_key", "left")
     within = F.lit(True)
     for share in STEPS:
-        limit = F.coalesce(f"own_{share}", f"language_{share}", f"overall_{share}", F.lit(float("inf")))
+        general = overall[f"overall_{share}"] if overall else float("inf")
+        limit = F.coalesce(f"own_{share}", f"language_{share}", F.lit(general))
         within = within & (F.col(share) <= limit)
     return held.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterable, Iterator
 
@@ -31,7 +32,7 @@ def _record_id(page_id: Column) -> Column:
 def write_archives(
     pages: DataFrame, folder: str, captured_at: Column | None = None, records_per_file: int = 5000
 ) -> None:
-    """Writes one WARC record per row of `pages` (page_id, url, html) into files below `folder`.
+    """Writes one WARC record per row of `pages` (page_id, url, html) into gzipped files below `folder`.
 
     Of records with equal payloads of at least 100 bytes, the one with the smallest page_id holds
     the payload; the others are revisits that refer to it and keep its HTTP head only. A NULL html
@@ -74,7 +75,9 @@ def write_archives(
         F.concat(F.lit("Content-Length: "), F.octet_length("block").cast("string")),
     )
     records = rows.withColumn("block", block).select(F.concat(head, F.lit(LINE * 2), F.col("block")).alias("value"))
-    records.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", records_per_file).text(folder)
+    records.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", records_per_file).text(
+        folder, compression="gzip"
+    )
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -83,7 +86,7 @@ def _fields(head: bytes) -> dict[str, str]:
 
 
 def records(archive: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """(offset, header fields, block) of each record of an archive, found by the stated lengths."""
+    """(offset, header fields, block) of each record of an unpacked archive, found by the stated lengths."""
     at = 0
     while at < len(archive):
         end = archive.index(b"\r\n\r\n", at)
@@ -131,7 +134,7 @@ def index_runs(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for path, content in zip(batch.column(0), batch.column(1)):
                 name = path.as_py()
-                archive = content.as_py()
+                archive = gzip.decompress(content.as_py())
                 yield _batch([_capture(name, *record) for record in records(archive)])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)

@@ -146,45 +146,79 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     return copies.unionByName(compared)
 
 
+def _with_spans(docs: DataFrame, length: int) -> DataFrame:
+    spans = stored(repeated_spans(docs, length), "repeated-spans")
+    per_doc = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    return docs.join(per_doc.withColumnRenamed("doc_id", "repeating_doc"), F.col("doc_id") == F.col("repeating_doc"), "left")
+
+
+def _taken_out(text: bytes, spans: list[dict] | None) -> tuple[list[tuple[int, int]], bytes]:
+    """The joined runs of `spans`, and the text without them."""
+    runs: list[tuple[int, int]] = []
+    for span in spans or ():
+        start, stop = span["start"], span["stop"]
+        if runs and start <= runs[-1][1]:
+            runs[-1] = (runs[-1][0], max(stop, runs[-1][1]))
+        else:
+            runs.append((start, stop))
+    begins = [0, *(stop for _, stop in runs)]
+    return runs, b"".join(text[a:b] for a, b in zip(begins, [*(start for start, _ in runs), len(text)]))
+
+
 def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
-    """Each document's text without the bytes that repeat earlier text.
+    """Each document's bytes without those that repeat earlier text.
 
     `docs` needs doc_id and text. Returns doc_id, n_bytes, kept (the remaining bytes) and removed, an
     array of the (start, stop) runs taken out. A NULL text is empty. Rows with the same doc_id count
     as one text, which does not repeat itself; rows with a NULL doc_id are left whole.
     """
-    spans = stored(repeated_spans(docs, length), "repeated-spans")
-    per_doc = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    runs_type = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, removed = [], []
-            for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                runs = _joined((s["start"], s["stop"]) for s in spans or ())
-                removed.append([{"start": a, "stop": b} for a, b in runs])
-                ends = [0, *(b for _, b in runs)]
-                kept.append(b"".join(text[a:b] for a, b in zip(ends, [*(a for a, _ in runs), len(text)])))
-            sizes = pa.array(map(len, batch.column(1).to_pylist()), pa.int64())
-            runs_type = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-            arrays = [batch.column(0), sizes, pa.array(kept, pa.binary()), pa.array(removed, runs_type)]
+            texts = batch.column(1).to_pylist()
+            cut = [_taken_out(text, spans) for text, spans in zip(texts, batch.column(2).to_pylist())]
+            arrays = [
+                batch.column(0),
+                pa.array(map(len, texts), pa.int64()),
+                pa.array([kept for _, kept in cut], pa.binary()),
+                pa.array([[{"start": a, "stop": b} for a, b in runs] for runs, _ in cut], runs_type),
+            ]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_bytes", "kept", "removed"])
 
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     return (
-        docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-        .join(per_doc, "doc_id", "left")
+        _with_spans(texts, length)
         .select("doc_id", "text", "spans")
         .mapInArrow(run, "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,stop:long>>")
     )
 
 
-def _joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    runs: list[tuple[int, int]] = []
-    for start, stop in spans:
-        if runs and start <= runs[-1][1]:
-            runs[-1] = (runs[-1][0], max(stop, runs[-1][1]))
-        else:
-            runs.append((start, stop))
-    return runs
+def keep_first_text(docs: DataFrame, length: int = 100) -> DataFrame:
+    """`docs` with repeated text taken out, without the documents of which nothing is left.
+
+    All columns stay; n_chars, if there is one, is counted anew. Where a run begins or ends within a
+    character, the rest of that character goes too. NULL texts stay NULL.
+    """
+    names = docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = dict(zip(names, batch.columns))
+            texts = columns["text"].to_pylist()
+            cut = [
+                (runs, kept.decode("utf-8", "ignore"))
+                for runs, kept in (_taken_out((t or "").encode(), s) for t, s in zip(texts, batch.columns[-1].to_pylist()))
+            ]
+            left = pa.array([bool(text) or not runs for runs, text in cut], pa.bool_())
+            new = [None if old is None else text for old, (_, text) in zip(texts, cut)]
+            columns["text"] = pa.array(new, columns["text"].type)
+            if "n_chars" in columns:
+                sizes = [None if text is None else len(text) for text in new]
+                columns["n_chars"] = pa.array(sizes, pa.int64()).cast(columns["n_chars"].type)
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names).filter(left)
+
+    return _with_spans(docs, length).select(*names, "spans").mapInArrow(run, docs.schema)
 
 
 def repeat_digests(spark: SparkSession, root: str) -> DataFrame:

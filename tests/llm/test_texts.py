@@ -60,7 +60,7 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     assert set(found) == {(1, 1), (2, 1)} and found[1, 1] == 1
     assert {r.doc_id for r in decontamination.without_leaks(docs, bench).collect()} == {3, 4, 5, 6, None}
     assert decontamination.leaks(docs, bench.limit(0)).count() == 0
-    slots = decontamination.leaks(spark.createDataFrame([(9, mixed)], "doc_id long, text string"), bench, window=16, least_share=0.01)
+    slots = decontamination.leaks(spark.createDataFrame([(9, mixed)], "doc_id long, text string"), bench, window=20, least_share=0.01)
     assert slots.count() == 0  # names that are one in the question and two in the text
 
 

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from giftwright.llm.common import stored
 
-CHUNK_BYTES = 8 << 20
-BUCKET_KEYS = 2_000_000
+CHUNK_BYTES = 4 << 20
+BUCKET_KEYS = 1_500_000
 LARGEST_DISCOUNTED = 5  # counts up to here get a Good-Turing discount of their own
 START = np.uint64(0xFFFFFFFF)  # stands before the first word of a text
 END_WORD = b""
@@ -42,11 +42,14 @@ SCORES = (
 
 
 def packed(values: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values).tobytes())
+    """Compresses an array with its first bytes together, then its second bytes and so on."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
 def unpacked(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
 
 
 def _batch(rows: list[dict], schema: str) -> pa.RecordBatch:

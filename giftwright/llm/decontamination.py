@@ -81,9 +81,18 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = 5, least_share: f
         .select("doc_id", "at", "run")
     )
     found = stored(found, "benchmark-hits")
-    places = found.groupBy("doc_id").agg(F.collect_set(F.struct("at", "run")).alias("places"))
+    # Only runs with slots need a second look at the text.
+    slotted = asked.where(F.size("slots") > 0).select("run").distinct()
+    no_slots = F.lit([]).cast("array<bigint>").alias("slots")
+    plain = found.join(hint(slotted), "run", "left_anti").select("doc_id", "run", no_slots)
+    places = stored(
+        found.join(hint(slotted), "run", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.struct("at", "run")).alias("places")),
+        "benchmark-slots",
+    )
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(places, "doc_id")
-    checked = (
+    filled = (
         texts.select(
             "doc_id",
             "places",
@@ -96,8 +105,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = 5, least_share: f
             F.col("place.run").alias("run"),
             _slots(F.col("canonical"), F.col("original"), F.col("place.at"), window).alias("slots"),
         )
-        .distinct()
     )
+    checked = plain.unionByName(filled).distinct()
     return (
         checked.join(hint(asked), ["run", "slots"])
         .groupBy("doc_id", "item_id")

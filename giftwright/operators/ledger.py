@@ -127,20 +127,15 @@ def allocate_by_fund(
     )
 
 
-def soft_credit_rows(lines: DataFrame, txn_col: str, payers: DataFrame, payer_col: str, amounts: DataFrame, id_col: str) -> DataFrame:
+def soft_credit_rows(lines: DataFrame, txn_col: str, txns: DataFrame, payer_col: str, id_col: str) -> DataFrame:
     """Full credit of the transaction amount to every other distinct donor on its lines.
 
     A transaction without a payer credits nobody (an unknown payer cannot be
     told apart from a recipient).
     """
     donors = lines.select(F.col(txn_col).alias("_txn"), F.col("donor_id").alias("recipient_id")).distinct()
-    p = payers.select(F.col(txn_col).alias("_p_txn"), F.col(payer_col).alias("_payer"))
-    a = amounts.select(F.col(txn_col).alias("_a_txn"), F.col("amount"))
-    out = (
-        donors.join(p, F.col("_txn") == F.col("_p_txn"), "inner")
-        .filter(F.col("recipient_id") != F.col("_payer"))
-        .join(a, F.col("_txn") == F.col("_a_txn"), "inner")
-    )
+    paid = txns.select(F.col(txn_col).alias("_p_txn"), F.col(payer_col).alias("_payer"), "amount")
+    out = donors.join(paid, (F.col("_txn") == F.col("_p_txn")) & (F.col("recipient_id") != F.col("_payer")), "inner")
     return out.select(
         F.concat_ws("-", F.col("_txn").cast("string"), F.col("recipient_id")).alias("credit_id"),
         F.col("_txn").alias(id_col),

@@ -3,8 +3,7 @@
 Per-column statistics come from one aggregation per table: every column's
 measure is an aggregate expression in a single `agg`, and the one-row result
 is turned into rows with `stack`. The scan count therefore does not grow with
-the number of columns or codes. Very wide tables are split into batches of
-columns so generated code stays within the JVM method-size limit.
+the number of columns or codes.
 """
 
 from __future__ import annotations
@@ -15,8 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
-BATCH = 200  # columns per aggregation
-
 
 def _stack(row: DataFrame, names: Sequence[str], value_cols: Sequence[Sequence[str]], out: Sequence[str]) -> DataFrame:
     """Turns a one-row frame of per-column measures into one row per column."""
@@ -29,29 +26,23 @@ def _stack(row: DataFrame, names: Sequence[str], value_cols: Sequence[Sequence[s
 def column_measures(
     df: DataFrame, measures: dict[str, Callable[[str, object], Column]], columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """One row per column with each named measure, computed in one aggregation per batch of columns.
+    """One row per column with each named measure, computed in one aggregation at any width.
 
     A measure is a function of (column name, data type) returning an aggregate
     expression, or None when it does not apply to that type.
     """
     columns = list(df.columns if columns is None else columns)
     types = {f.name: f.dataType for f in df.schema.fields}
-    out = None
-    for start in range(0, len(columns), BATCH):
-        batch = columns[start : start + BATCH]
-        aggs, names = [], []
-        for i, c in enumerate(batch):
-            cols = []
-            for m, fn in measures.items():
-                expr = fn(c, types[c])
-                alias = f"_{start + i}_{m}"
-                aggs.append((expr if expr is not None else F.lit(None)).alias(alias))
-                cols.append(alias)
-            names.append(cols)
-        row = df.agg(*aggs)
-        part = _stack(row, batch, names, list(measures))
-        out = part if out is None else out.unionByName(part)
-    return out
+    aggs, names = [], []
+    for i, c in enumerate(columns):
+        cols = []
+        for m, fn in measures.items():
+            expr = fn(c, types[c])
+            alias = f"_{i}_{m}"
+            aggs.append((expr if expr is not None else F.lit(None)).alias(alias))
+            cols.append(alias)
+        names.append(cols)
+    return _stack(df.agg(*aggs), columns, names, list(measures))
 
 
 def filled(c: str, t: object) -> Column:
@@ -82,11 +73,11 @@ def approx_distinct(c: str | Column, lg_k: int = SKETCH_LG_K) -> Column:
 
     The sketch is one aggregation object per column (not thousands of buffer
     fields), so a wide table is estimated in one aggregation and partial
-    sketches merge map-side. Values are compared as stored, via their text
-    form for types the sketch does not take directly.
+    sketches merge map-side. Values are compared as stored, by their text form.
+    Each gets a letter in front, because the sketch leaves out empty strings.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col.cast("string"), lg_k))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), col.cast("string")), lg_k))
 
 
 def unpivot_values(df: DataFrame, columns: Sequence[str], value: Callable[[str], Column]) -> DataFrame:

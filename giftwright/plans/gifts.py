@@ -25,22 +25,19 @@ from giftwright.operators.ledger import (
 from giftwright.operators.survivorship import top_k
 from giftwright.sources.extracts import Extracts
 
-LEDGER_COLS = (
-    "gift_key", "group_key", "joint_key", "pledge_key", "honor_key", "donor_id", "gift_type", "amount",
-    "pledged_amount", "joint_amount", "stated_total", "fund_code", "campaign_code", "solicitation_code",
-    "solicitor_id", "tender", "anonymous", "revocable", "effective_date",
-)
+# Columns that tell outright gift lines and their transactions.
+LINKS = ("group_key", "joint_key", "pledge_key", "honor_key")
 
 
-def ledger(src: Extracts) -> DataFrame:
-    """Distinct ledger lines (exact repeats once), pruned to the columns the ledger jobs use.
+def ledger(src: Extracts, *columns: str) -> DataFrame:
+    """Distinct ledger lines (exact repeats once) with their key, type and the given columns.
 
     Rows equal in gift_key are copies, so a projection that keeps gift_key
-    de-duplicates exactly like the full rows do. A plain distinct (every
-    column a grouping key) lets each use push its own filter beneath the
-    de-duplication, so a branch shuffles only the lines it needs.
+    de-duplicates exactly like the full rows do, and each job reads and
+    shuffles only the columns it names. A plain distinct lets each use push its
+    own filter beneath the de-duplication.
     """
-    return src.distinct("gifts", *LEDGER_COLS)
+    return src.distinct("gifts", *dict.fromkeys(("gift_key", "gift_type", *columns)))
 
 
 def solicitation_campaigns(src: Extracts) -> DataFrame:
@@ -52,14 +49,12 @@ def solicitation_campaigns(src: Extracts) -> DataFrame:
     )
 
 
-def transaction_lines(src: Extracts) -> DataFrame:
-    return outright_lines(ledger(src))
+def transaction_lines(src: Extracts, *columns: str) -> DataFrame:
+    return outright_lines(ledger(src, *LINKS, "amount", *columns))
 
 
 def build_outright_gifts(src: Extracts) -> DataFrame:
-    led = ledger(src)
-    lines = outright_lines(led)
-    txns = rollup_transactions(lines)
+    txns = rollup_transactions(transaction_lines(src))
     txns = with_header(
         txns, src.raw("gifts"), "transaction_id",
         ["donor_id", "effective_date", "tender", "stated_total", "campaign_code", "solicitation_code"],
@@ -87,7 +82,7 @@ def outright_gifts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_gift_allocations(src: Extracts) -> DataFrame:
-    lines = transaction_lines(src)
+    lines = transaction_lines(src, "fund_code")
     totals = with_header(rollup_transactions(lines), src.raw("gifts"), "transaction_id", [])
     return allocate_by_fund(lines, "transaction_id", totals, "transaction_id")
 
@@ -98,9 +93,9 @@ def gift_allocations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_gift_soft_credits(src: Extracts) -> DataFrame:
-    lines = transaction_lines(src)
+    lines = transaction_lines(src, "donor_id")
     txns = with_header(rollup_transactions(lines), src.raw("gifts"), "transaction_id", ["donor_id"])
-    return soft_credit_rows(lines, "transaction_id", txns, "h_donor_id", txns, "transaction_id")
+    return soft_credit_rows(lines, "transaction_id", txns, "h_donor_id", "transaction_id")
 
 
 def gift_soft_credits(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +126,7 @@ def campaign_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_lifetime_giving(src: Extracts) -> DataFrame:
-    lines = ledger(src).filter(of_type("g", "y"))
+    lines = ledger(src, "donor_id", "amount", "effective_date").filter(of_type("g", "y"))
     per = lines.groupBy("donor_id").agg(
         money(F.sum("amount")).alias("_total"),
         F.count(F.lit(1)).alias("_n"),
@@ -156,7 +151,7 @@ def lifetime_giving(spark: SparkSession, root: str) -> DataFrame:
 
 def donor_years(src: Extracts) -> DataFrame:
     """Hard-credit giving per donor and calendar year (gifts and pledge payments)."""
-    lines = ledger(src).filter(of_type("g", "y", "b"))
+    lines = ledger(src, "donor_id", "amount", "effective_date", "fund_code").filter(of_type("g", "y", "b"))
     return lines.groupBy("donor_id", F.year("effective_date").alias("year")).agg(
         money(F.sum("amount")).alias("amount"),
         F.count(F.lit(1)).alias("n_lines"),
@@ -177,7 +172,7 @@ def top_donors_by_year(spark: SparkSession, root: str, k: int = 10) -> DataFrame
 
 
 def build_fund_giving_by_year(src: Extracts) -> DataFrame:
-    lines = ledger(src).filter(of_type("g", "y", "b"))
+    lines = ledger(src, "donor_id", "amount", "effective_date", "fund_code").filter(of_type("g", "y", "b"))
     per = lines.groupBy(fund_of().alias("fund"), F.year("effective_date").alias("year")).agg(
         money(F.sum("amount")).alias("amount"), F.count_distinct("donor_id").alias("n_donors")
     )
@@ -198,7 +193,7 @@ def fund_giving_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_control_totals(spark: SparkSession, root: str) -> DataFrame:
     """Counts and money totals per ledger line type, for sign-off of the migrated ledger."""
-    led = ledger(Extracts(spark, root))
+    led = ledger(Extracts(spark, root), "donor_id", "amount", "joint_amount", "pledged_amount", "effective_date")
     return led.groupBy(rt("gift_type").alias("gift_type")).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct("donor_id").alias("n_donors"),
@@ -212,7 +207,7 @@ def ledger_control_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_ledger_totals(spark: SparkSession, root: str) -> DataFrame:
     """Groups whose stated total disagrees with the sum of their lines."""
-    led = ledger(Extracts(spark, root))
+    led = ledger(Extracts(spark, root), "group_key", "amount", "stated_total")
     sums = led.groupBy("group_key").agg(money(F.sum("amount")).alias("line_sum"))
     stated = led.filter(F.col("stated_total").isNotNull()).select("group_key", "stated_total").distinct()
     out = stated.join(sums, "group_key").filter(F.col("stated_total") != F.col("line_sum"))

@@ -35,6 +35,7 @@ from giftwright.plans import (
 )
 from giftwright.session import shared_dir
 from giftwright.sources.files import write_load_file
+from giftwright.sources.schemas import TABLES
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -85,10 +86,17 @@ LOAD_JOBS: tuple[tuple[str, Job, tuple[str, ...]], ...] = (
 
 
 def default_output(spark: SparkSession, root: str) -> str:
-    """A stable output folder per source folder, so a re-run finds the earlier progress."""
+    """An output folder per source folder, so a re-run finds the earlier progress."""
     return f"{shared_dir(spark)}/migration-{re.sub('[^A-Za-z0-9]+', '_', root.strip('/'))}"
 
 
+def extract_version(spark: SparkSession, root: str) -> str:
+    """Changes when any file of the extract is replaced, by name, size and time of change."""
+    files = spark.read.format("binaryFile").load([f"{root}/{table}.parquet" for table in TABLES])
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return f"{int(files.agg(F.sum(mark)).first()[0]) % 2**64:016x}"
+
+
 EXTERNAL_ID_WIDTH = 50  # longest external id the target accepts
 
 # Load files handed to the target's loader as CSV: (file, load table).
@@ -116,7 +124,10 @@ def _step(log: CommitLog, done: dict[str, str], name: str, folder: str, write: C
 
 
 def full_migration_run(spark: SparkSession, root: str, out: str | None = None, concurrency: int = 4) -> DataFrame:
-    """Runs every step not yet completed in `out` and returns a check summary per written table.
+    """Runs every step not yet completed for this extract and returns a check summary per written table.
+
+    Progress is kept below `out` in a folder of its own per version of the extract: a run that was
+    stopped resumes, and a changed extract at the same path starts anew.
 
     Steps: each load table (Parquet), the research owners excluded from the
     profile load, CSV load files for the loader, and the profiling report as
@@ -126,7 +137,7 @@ def full_migration_run(spark: SparkSession, root: str, out: str | None = None, c
     unique, the longest key against the target's external-id width, and the
     owners holding more than one primary row.
     """
-    out = (out or default_output(spark, root)).rstrip("/")
+    out = f"{(out or default_output(spark, root)).rstrip('/')}/{extract_version(spark, root)}"
     log = CommitLog(spark, out)
     done = log.applied()
     tables = [(name, job, keys) for name, job, keys in LOAD_JOBS]

@@ -82,7 +82,7 @@ def relation_type_mismatches(spark: SparkSession, root: str) -> DataFrame:
         kr, not_blank("related_id") & (F.col("related_id") == F.col("_r")), "left"
     )
     owner_kind = F.coalesce("owner_kind", F.lit("missing"))
-    related_kind = F.when(not_blank("related_id"), F.coalesce("_rkind", F.lit("missing")))
+    related_kind = F.coalesce("_rkind", F.lit("missing"))
     out = out.select("rel_key", "owner_id", owner_kind.alias("owner_kind"), "related_id", related_kind.alias("related_kind"))
     return out.filter((F.col("owner_kind") == "organisation") | F.coalesce(F.col("related_kind") == "organisation", F.lit(False)))
 
@@ -144,8 +144,9 @@ with k as (select constituent_id,
            from constituents),
 r as (select distinct rel_key, owner_id, related_id from relations where rtrim(rel_group) = 'f'),
 x as (select r.rel_key, r.owner_id, coalesce(ko.kind, 'missing') as owner_kind, r.related_id,
-             case when coalesce(trim(r.related_id), '') <> '' then coalesce(kr.kind, 'missing') end as related_kind
-      from r left join k ko on ko.constituent_id = r.owner_id left join k kr on kr.constituent_id = r.related_id)
+             coalesce(kr.kind, 'missing') as related_kind
+      from r left join k ko on ko.constituent_id = r.owner_id
+      left join k kr on kr.constituent_id = r.related_id and trim(r.related_id) <> '')
 select * from x where owner_kind = 'organisation' or related_kind = 'organisation'
 """
 

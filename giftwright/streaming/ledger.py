@@ -139,7 +139,7 @@ def transaction_slice(lines: DataFrame, affected: DataFrame) -> DataFrame:
     headers = lines.join(groups, F.col("gift_key") == F.col("_t"), "left_semi")
     rows = in_groups.unionByName(joint).unionByName(headers)
     row_keys = rows.select(F.col("gift_key").alias("_k"))
-    honour = lines.filter(real_link("pledge_key")).join(row_keys, F.col("honor_key") == F.col("_k"), "left_semi")
+    honour = lines.filter(real_link("pledge_key") & real_link("honor_key")).join(row_keys, F.col("honor_key") == F.col("_k"), "left_semi")
     return rows.unionByName(honour).distinct()
 
 

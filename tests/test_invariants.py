@@ -60,7 +60,7 @@ def test_each_payment_routed_once(spark, odd_root):
     from giftwright.plans.pledges import linked_lines, pledge_keys
     from giftwright.sources.extracts import Extracts
 
-    led = ledger(Extracts(spark, odd_root))
+    led = ledger(Extracts(spark, odd_root), "group_key", "pledge_key", "amount")
     groups = linked_lines(led.filter(of_type("y", "b", "w") & real_link("pledge_key")), pledge_keys(led)).select("group_key").distinct()
     assert groups.count() == ids.count()
 
@@ -187,9 +187,9 @@ def test_approximations_within_bounds(spark, mid_root):
 
     approx = {(r.table_name, r.column_name): r.approx_distinct for r in profiling.approx_distinct_values(spark, mid_root).collect()}
     con = duckdb.connect()
-    for (t, c), est in list(approx.items())[::7]:
+    for (t, c), est in approx.items():
         exact = con.execute(f"select count(distinct {c}) from read_parquet('{mid_root}/{t}.parquet')").fetchall()[0][0]
-        assert abs(est - exact) <= 0.05 * max(exact, 1) + 1, (t, c, est, exact)
+        assert abs(est - exact) <= 0.05 * exact, (t, c, est, exact)
     census = {(r.table_name, r.part): (r.n_rows, r.approx_owners) for r in research.approx_owner_census(spark, mid_root).collect()}
     exact = con.execute(f"select count(*), count(distinct donor_id) from read_parquet('{mid_root}/gifts.parquet')").fetchall()[0]
     assert census[("gifts", "")][0] == exact[0] and abs(census[("gifts", "")][1] - exact[1]) <= 0.05 * exact[1]

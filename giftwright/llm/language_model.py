@@ -206,7 +206,8 @@ def _word_counts(chunks: DataFrame, n_buckets: int) -> DataFrame:
             words, counts = unpacked(row["words"], "u8"), unpacked(row["counts"], "u4")
             for bucket, at in _dealt(words % np.uint64(n_buckets), n_buckets):
                 message = {"kind": "ask", "bucket": bucket, "chunk": row["chunk"]}
-                yield _batch([message | {"a": packed(words[at]), "b": packed(counts[at])}], MESSAGES)
+                places = packed(np.diff(at, prepend=0).astype(np.uint32))
+                yield _batch([message | {"a": packed(words[at]), "b": packed(counts[at]), "c": places}], MESSAGES)
 
     def answer(bucket: int, asks: list[dict]) -> Iterator[dict]:
         words, totals, places = _summed([unpacked(m["a"], "u8") for m in asks], [unpacked(m["b"], "u4") for m in asks])
@@ -216,7 +217,7 @@ def _word_counts(chunks: DataFrame, n_buckets: int) -> DataFrame:
         yield {"kind": "model", "bucket": bucket, "a": packed(words), "b": packed(totals), "stats": _stats(totals)}
         for m, place in zip(asks, places):
             reply = {"kind": "answer", "bucket": bucket, "chunk": m["chunk"]}
-            yield reply | {"a": packed(ids[place].astype(np.uint32)), "b": packed(totals[place])}
+            yield reply | {"a": packed(ids[place].astype(np.uint32)), "b": packed(totals[place]), "c": m["c"]}
 
     return _answered(chunks.select("chunk", "words", "counts").mapInArrow(ask, MESSAGES), n_buckets, answer)
 
@@ -226,17 +227,15 @@ class Chunk:
     """A chunk's tokens with what the corpus knows of its words."""
 
     row: dict
-    n_buckets: int
 
     def __post_init__(self) -> None:
-        words = unpacked(self.row["words"], "u8")
         self.sizes = unpacked(self.row["sizes"], "i8")
         self.held_out = unpacked(self.row["held_out"], "?")
-        replies = {m["bucket"]: m for m in self.row["answers"]}
-        ids, totals = np.empty(len(words), np.uint64), np.empty(len(words), np.int64)
-        for bucket, at in _dealt(words % np.uint64(self.n_buckets), self.n_buckets):
-            ids[at] = unpacked(replies[bucket]["a"], "u4")
-            totals[at] = unpacked(replies[bucket]["b"], "i8")
+        ids, totals = np.empty(self.row["n_words"], np.uint64), np.empty(self.row["n_words"], np.int64)
+        for reply in self.row["answers"]:
+            at = np.cumsum(unpacked(reply["c"], "u4"))
+            ids[at] = unpacked(reply["a"], "u4")
+            totals[at] = unpacked(reply["b"], "i8")
         tokens = unpacked(self.row["tokens"], "u4")
         self.counts = totals[tokens]  # of each token's word
         word = ids[tokens]
@@ -266,17 +265,17 @@ class Chunk:
 
 def _with_answers(chunks: DataFrame, **answers: DataFrame) -> DataFrame:
     for name, replies in answers.items():
-        per_chunk = replies.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "a", "b")).alias(name))
+        per_chunk = replies.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "a", "b", "c")).alias(name))
         chunks = chunks.join(per_chunk, "chunk", "left")
     return chunks
 
 
-def _pair_counts(chunks: DataFrame, model: WordModel, word_buckets: int, n_buckets: int) -> DataFrame:
+def _pair_counts(chunks: DataFrame, model: WordModel, n_buckets: int) -> DataFrame:
     """Counts every pair of words, and adds up per context what its back-off weight needs."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            chunk = Chunk(row, word_buckets)
+            chunk = Chunk(row)
             counts = np.bincount(chunk.place[chunk.of_training], minlength=len(chunk.pairs)).astype(np.uint32)
             word_counts = chunk.counts[chunk.first]
             for bucket, at in _dealt(chunk.pair_buckets(model.total, n_buckets), n_buckets):
@@ -356,10 +355,10 @@ def _left_over(messages: DataFrame, discounts: Discounts, n_buckets: int) -> Dat
     return _answered(messages, n_buckets, answer)
 
 
-def _scored(chunks: DataFrame, model: WordModel, discounts: Discounts, word_buckets: int, n_buckets: int) -> DataFrame:
+def _scored(chunks: DataFrame, model: WordModel, discounts: Discounts, n_buckets: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            chunk = Chunk(row, word_buckets)
+            chunk = Chunk(row)
             replies = {m["bucket"]: m["a"] for m in row["pair_answers"]}
             totals = np.empty(len(chunk.pairs), np.int64)
             for bucket, at in _dealt(chunk.pair_buckets(model.total, n_buckets), n_buckets):
@@ -425,13 +424,13 @@ def score_texts(
 
     words = stored(_word_counts(chunks, word_buckets), "word-counts")
     model = WordModel.of(_total_stats(words))
-    chunks = _with_answers(chunks, answers=words.where("kind = 'answer'"))
+    chunks = _with_answers(chunks.drop("words", "counts"), answers=words.where("kind = 'answer'"))
 
-    pairs = stored(_pair_counts(chunks, model, word_buckets, pair_buckets), "pair-counts")
+    pairs = stored(_pair_counts(chunks, model, pair_buckets), "pair-counts")
     discounts = Discounts.of(_total_stats(pairs)[2:])
     weights = stored(_left_over(pairs.where("kind in ('context', 'sums')"), discounts, pair_buckets), "backoff-weights")
     chunks = _with_answers(chunks, pair_answers=pairs.where("kind = 'answer'"), context_answers=weights)
-    return _scored(chunks, model, discounts, word_buckets, pair_buckets)
+    return _scored(chunks, model, discounts, pair_buckets)
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -33,6 +33,61 @@ def constituent_labels(src: Extracts, df: DataFrame) -> DataFrame:
     return lookup(df, src.codes("constituent_code"), rt("constituent_code"), "_cc_label")
 
 
+def person_category(label: str = "_cc_label") -> F.Column:
+    return F.when(F.coalesce(F.col(label) == "Alumni", F.lit(False)), "A. Alumni").otherwise("B. Nonalumni Individuals")
+
+
+def organisation_category() -> F.Column:
+    cc = rt("constituent_code")
+    return (
+        F.when(cc == "G", "")
+        .when(cc.isin("C", "CF"), "D. Corporations")
+        .when(cc.isin("F", "FF"), "C. Foundations")
+        .otherwise("F. Other Organizations")
+    )
+
+
+def donor_categories(src: Extracts) -> DataFrame:
+    """(constituent_id, donor_category) of every person and organisation."""
+    rows = constituent_labels(src, src.raw("constituents").filter(is_person() | is_organisation()))
+    category = F.when(is_person(), person_category()).otherwise(organisation_category())
+    return rows.select("constituent_id", category.alias("donor_category"))
+
+
+def donor_names(src: Extracts) -> DataFrame:
+    """(constituent_id, donor_name) of every person and organisation; NULL for persons without a name."""
+    rows = src.raw("constituents").filter(is_person() | is_organisation())
+    names = preferred_names(src)
+    person = F.concat_ws(" ", blank_null(F.col("pref.first_name")), blank_null(F.col("pref.last_name")))
+    organisation = organisation_name("pref.last_name", "pref.suffix", "pref.title", "pref.first_name", "pref.middle_name")
+    return rows.join(names, rows["constituent_id"] == names["owner_id"], "left").select(
+        "constituent_id", F.when(is_person(), F.nullif(person, F.lit(""))).otherwise(organisation).alias("donor_name")
+    )
+
+
+def person_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """Ethnicity, race and citizenship of each person, told apart from the one ethnicity code of the source."""
+    src = Extracts(spark, root)
+    people = src.raw("constituents").filter(is_person())
+    people = lookup(people, src.codes("ethnicity"), rt("ethnicity_code"), "_label")
+    label = F.when(not_blank("ethnicity_code"), F.col("_label"))
+    unknown = label.isin("N/A", "Unknown")
+    return people.select(
+        "constituent_id",
+        F.when(label.like("%Non%Hispanic%"), "Not Hispanic/Latino")
+        .when(label == "Hispanic", "Hispanic/Latino")
+        .when(unknown, "Unknown")
+        .alias("ethnicity"),
+        F.when(unknown, "Unknown")
+        .when(label == "Native American or Alaskan", "Native American/Alaska Native")
+        .when(label.isin("Asian", "Native Hawaiian Pacific"), "Asian/Pacific Islander")
+        .when(label.startswith("White"), "Caucasian/White")
+        .when(label.startswith("Black"), "African American/Black")
+        .alias("race"),
+        F.when(label == "International Student (Non-Resident Alien)", label).alias("citizenship"),
+    )
+
+
 def build_persons(src: Extracts) -> DataFrame:
     people = src.raw("constituents").filter(is_person())
     names = preferred_names(src)
@@ -51,9 +106,7 @@ def build_persons(src: Extracts) -> DataFrame:
         F.to_date("deceased_date").alias("deceased_date"),
         blank_null("_marital").alias("marital_status"),
         blank_null("_source").alias("account_source"),
-        F.when(F.coalesce(F.col("_cc_label") == "Alumni", F.lit(False)), "A. Alumni")
-        .otherwise("B. Nonalumni Individuals")
-        .alias("donor_category"),
+        person_category().alias("donor_category"),
         "created_at",
         "modified_at",
     )
@@ -103,19 +156,13 @@ def build_organisations(src: Extracts) -> DataFrame:
         .when(tt == "F", "Foundation")
         .otherwise("Affiliated Organization")
     )
-    category = (
-        F.when(cc == "G", "")
-        .when(cc.isin("C", "CF"), "D. Corporations")
-        .when(cc.isin("F", "FF"), "C. Foundations")
-        .otherwise("F. Other Organizations")
-    )
     return out.select(
         "constituent_id",
         organisation_name("pref.last_name", "pref.suffix", "pref.title", "pref.first_name", "pref.middle_name").alias(
             "name"
         ),
         record_type.alias("record_type"),
-        category.alias("donor_category"),
+        organisation_category().alias("donor_category"),
         "website",
         "created_at",
         "modified_at",
@@ -323,3 +370,20 @@ from names n
 where n.owner_id in (select constituent_id from constituents)
   and coalesce(rtrim(n.name_type) not in (select rtrim(code) from code_values where code_table = 'name_type'), true)
 """
+
+PERSON_DEMOGRAPHICS_SQL = f"""
+with p as (
+  select c.constituent_id, case when trim(c.ethnicity_code) <> '' then
+           (select min(trim(v.value)) from code_values v
+            where v.code_table = 'ethnicity' and rtrim(v.code) = rtrim(c.ethnicity_code)) end as label
+  from constituents c where {PERSON_SQL})
+select constituent_id,
+       case when label like '%Non%Hispanic%' then 'Not Hispanic/Latino' when label = 'Hispanic' then 'Hispanic/Latino'
+            when label in ('N/A', 'Unknown') then 'Unknown' end as ethnicity,
+       case when label in ('N/A', 'Unknown') then 'Unknown'
+            when label = 'Native American or Alaskan' then 'Native American/Alaska Native'
+            when label in ('Asian', 'Native Hawaiian Pacific') then 'Asian/Pacific Islander'
+            when label like 'White%' then 'Caucasian/White' when label like 'Black%' then 'African American/Black' end as race,
+       case when label = 'International Student (Non-Resident Alien)' then label end as citizenship
+from p
+"""

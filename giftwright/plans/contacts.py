@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from giftwright.functions.contact import (
 )
 from giftwright.functions.contact import MONTH_COLUMNS
 from giftwright.functions.dates import DEFAULT_AS_OF, FAR_FUTURE, as_date, period_start, swap_reversed
-from giftwright.functions.text import eq, join_nonblank, not_blank, rt, strip_control_chars, tr
+from giftwright.functions.text import blank_null, eq, join_nonblank, not_blank, rt, strip_control_chars, tr
 from giftwright.operators.survivorship import flag_primary
 from giftwright.sources.extracts import Extracts, lookup
 
@@ -245,6 +246,45 @@ def build_contact_point_summary(src: Extracts) -> DataFrame:
     )
 
 
+# Spellings of (field, stored value, accepted value) that the target takes for places.
+PLACE_CORRECTIONS = (
+    ("country", "USA", "United States"),
+    ("country", "United States", "United States"),
+    ("country", "CAN", "Canada"),
+    ("country", "GBR", "United Kingdom"),
+    ("country", "DEU", "Germany"),
+    ("country", "JPN", "Japan"),
+)
+
+
+def standard_places(
+    spark: SparkSession, root: str, corrections: Sequence[tuple[str, str, str]] = PLACE_CORRECTIONS
+) -> DataFrame:
+    """State and country of every address as the target spells them; countries without a correction need review."""
+
+    def corrected(field: str) -> Column:
+        value = F.lit(None).cast("string")
+        for name, stored, accepted in reversed(corrections):
+            if name == field:
+                value = F.when(F.lower(field) == stored.lower(), accepted).otherwise(value)
+        return value
+
+    places = Extracts(spark, root).distinct("addresses", "addr_key", "state", "country")
+    places = places.select("addr_key", blank_null("state").alias("state"), blank_null("country").alias("country"))
+    state = F.coalesce(corrected("state"), "state")
+    return places.select(
+        "addr_key",
+        F.when(state.rlike(r"\A\p{L}{2}\z"), F.upper(state)).otherwise(state).alias("state"),
+        F.coalesce(corrected("country"), "country").alias("country"),
+        (F.col("country").isNotNull() & corrected("country").isNull()).alias("needs_review"),
+    )
+
+
+def countries_to_review(spark: SparkSession, root: str) -> DataFrame:
+    """Countries that no correction covers, with the number of their addresses."""
+    return standard_places(spark, root).filter("needs_review").groupBy("country").agg(F.count("*").alias("n_addresses"))
+
+
 def contact_point_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per constituent: usable addresses, phones and emails, and the primary of each."""
     return build_contact_point_summary(Extracts(spark, root))
@@ -385,3 +425,12 @@ select p.* from phones p
 where p.owner_id in (select constituent_id from constituents)
   and coalesce(rtrim(p.phone_type) not in (select rtrim(code) from code_values where code_table = 'phone_type'), true)
 """
+
+STANDARD_PLACES_SQL = r"""
+with c(stored, accepted) as (values ('usa', 'United States'), ('united states', 'United States'), ('can', 'Canada'),
+                                    ('gbr', 'United Kingdom'), ('deu', 'Germany'), ('jpn', 'Japan')),
+a as (select distinct addr_key, nullif(trim(state), '') as state, nullif(trim(country), '') as country from addresses)
+select addr_key, case when regexp_full_match(a.state, '\p{L}{2}') then upper(a.state) else a.state end as state,
+       coalesce(c.accepted, a.country) as country, a.country is not null and c.accepted is null as needs_review
+from a left join c on c.stored = lower(a.country)
+"""

@@ -7,7 +7,9 @@ extracts, and returns a lazy DataFrame; `build_*` functions take an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from giftwright.functions.constituents import is_person
@@ -23,6 +25,8 @@ from giftwright.operators.ledger import (
     with_header,
 )
 from giftwright.operators.survivorship import top_k
+from giftwright.plans.accounts import ORGANIZATIONS_SQL, PERSONS_SQL, donor_categories
+from giftwright.session import run_folder
 from giftwright.sources.extracts import Extracts
 
 # Columns that tell outright gift lines and their transactions.
@@ -191,6 +195,88 @@ def fund_giving_by_year(spark: SparkSession, root: str) -> DataFrame:
     return build_fund_giving_by_year(Extracts(spark, root))
 
 
+def donor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """New, retained, recovered and lapsed donors of each year, also of years without any giving."""
+    lines = ledger(Extracts(spark, root), "donor_id", "effective_date").filter(of_type("g", "y", "b"))
+    given = lines.select("donor_id", F.year("effective_date").alias("year")).filter(F.col("year").isNotNull()).distinct()
+    before = F.lag("year").over(Window.partitionBy("donor_id").orderBy("year"))
+    given = given.filter(F.col("donor_id").isNotNull()).withColumn("_before", before)
+    per = given.groupBy("year").agg(
+        F.count("*").alias("n_donors"),
+        F.count_if(F.col("_before").isNull()).alias("n_new"),
+        F.count_if(F.col("_before") == F.col("year") - 1).alias("n_retained"),
+        F.count_if(F.col("_before") < F.col("year") - 1).alias("n_recovered"),
+    )
+    years = per.agg(F.explode(F.sequence(F.min("year"), F.max("year"))).alias("year"))
+    previous = per.select((F.col("year") + 1).alias("year"), F.col("n_donors").alias("_previous"))
+    counts = years.join(per, "year", "left").join(previous, "year", "left").na.fill(0)
+    return counts.select(
+        "year",
+        "n_donors",
+        "n_new",
+        "n_retained",
+        "n_recovered",
+        (F.col("_previous") - F.col("n_retained")).alias("n_lapsed"),
+        F.try_divide("n_retained", "_previous").alias("retention_rate"),
+    )
+
+
+# Purposes of the support survey by a text that the fund's name contains; the first match counts.
+SURVEY_PURPOSES = (
+    ("Library", "Library"),
+    ("Athletics", "Athletics"),
+    ("Scholarship", "Student Financial Aid"),
+    ("Capital", "Prop., Build. & Equipment"),
+    ("Unrestricted", "Unrestricted"),
+    ("Annual Fund", "Unrestricted"),
+)
+OTHER_PURPOSE = "Other Purposes"
+
+
+def fund_purposes(src: Extracts, purposes: Sequence[tuple[str, str]] = SURVEY_PURPOSES) -> DataFrame:
+    """(fund, fund_name, purpose) of every fund designation."""
+    purpose = F.lit(OTHER_PURPOSE)
+    for text, name in reversed(purposes):
+        purpose = F.when(F.col("fund_name").contains(text), name).otherwise(purpose)
+    funds = src.codes("fund").groupBy(default_code("code").alias("fund")).agg(F.min("label").alias("fund_name"))
+    return funds.withColumn("purpose", purpose)
+
+
+def support_survey(
+    spark: SparkSession, root: str, purposes: Sequence[tuple[str, str]] = SURVEY_PURPOSES
+) -> DataFrame:
+    """Giving per fiscal year (July to June), donor category and purpose, with a total per category.
+
+    Also writes the purpose of every fund designation, for those who check the survey.
+    """
+    src = Extracts(spark, root)
+    folder = run_folder(spark, "fund_purposes")
+    fund_purposes(src, purposes).write.parquet(folder)
+    funds = spark.read.parquet(folder).select(F.col("fund").alias("_fund"), "purpose")
+    lines = ledger(src, "donor_id", "amount", "effective_date", "fund_code").filter(of_type("g", "y", "b"))
+    fiscal_year = F.year("effective_date") + F.when(F.month("effective_date") >= 7, 1).otherwise(0)
+    # Summed per donor and fund first, so that a donor with many lines sends one row to each later step.
+    given = lines.groupBy(fiscal_year.alias("fiscal_year"), "donor_id", fund_of().alias("fund")).agg(
+        F.sum("amount").alias("amount")
+    )
+    donors = donor_categories(src).select(F.col("constituent_id").alias("_donor"), "donor_category")
+    rows = given.join(funds, F.col("fund") == F.col("_fund"), "left").join(
+        donors, F.col("donor_id") == F.col("_donor"), "left"
+    )
+    counted_in = F.array(F.coalesce("purpose", F.lit(OTHER_PURPOSE)), F.lit("Total"))
+    return (
+        rows.select(
+            "fiscal_year",
+            F.coalesce("donor_category", F.lit("Unknown")).alias("donor_category"),
+            F.explode(counted_in).alias("purpose"),
+            "amount",
+            "donor_id",
+        )
+        .groupBy("fiscal_year", "donor_category", "purpose")
+        .agg(money(F.sum("amount")).alias("amount"), F.count_distinct("donor_id").alias("n_donors"))
+    )
+
+
 def ledger_control_totals(spark: SparkSession, root: str) -> DataFrame:
     """Counts and money totals per ledger line type, for sign-off of the migrated ledger."""
     led = ledger(Extracts(spark, root), "donor_id", "amount", "joint_amount", "pledged_amount", "effective_date")
@@ -214,6 +300,26 @@ def reconcile_ledger_totals(spark: SparkSession, root: str) -> DataFrame:
     return out.select("group_key", "stated_total", "line_sum", money(F.col("stated_total") - F.col("line_sum")).alias("gap"))
 
 
+DONOR_RETENTION_SQL = """
+with g as (select distinct donor_id, year(effective_date) as y from gifts
+           where rtrim(gift_type) in ('g', 'y', 'b') and donor_id is not null and effective_date is not null),
+ys as (select unnest(range((select min(y) from g), (select max(y) from g) + 1)) as y),
+c as (
+  select cast(ys.y as integer) as year,
+    (select count(*) from g where g.y = ys.y) as n_donors,
+    (select count(*) from g where g.y = ys.y
+       and not exists (select 1 from g b where b.donor_id = g.donor_id and b.y < g.y)) as n_new,
+    (select count(*) from g where g.y = ys.y
+       and exists (select 1 from g b where b.donor_id = g.donor_id and b.y = g.y - 1)) as n_retained,
+    (select count(*) from g where g.y = ys.y - 1
+       and not exists (select 1 from g b where b.donor_id = g.donor_id and b.y = g.y + 1)) as n_lapsed,
+    (select count(*) from g where g.y = ys.y - 1) as n_previous
+  from ys)
+select year, n_donors, n_new, n_retained, n_donors - n_new - n_retained as n_recovered, n_lapsed,
+       n_retained / nullif(n_previous, 0) as retention_rate
+from c
+"""
+
 # Reference SQL (DuckDB) over the raw tables, written independently in the
 # plain correlated form; tests compare each job with it.
 OUTRIGHT_LINES_SQL = """
@@ -321,3 +427,22 @@ st as (select distinct group_key, stated_total from g where stated_total is not
 select st.group_key, st.stated_total, s.line_sum, cast(st.stated_total - s.line_sum as decimal(19,4)) as gap
 from st join s using (group_key) where st.stated_total <> s.line_sum
 """
+
+SUPPORT_SURVEY_SQL = f"""
+with g as (select distinct * from gifts where rtrim(gift_type) in ('g', 'y', 'b')),
+d as (select constituent_id, donor_category from ({PERSONS_SQL})
+      union all select constituent_id, donor_category from ({ORGANIZATIONS_SQL})),
+f as (select coalesce(nullif(trim(code), ''), 'default') as fund, min(trim(value)) as name
+      from code_values where code_table = 'fund' group by 1),
+r as (select year(effective_date + interval 6 month) as fiscal_year, coalesce(d.donor_category, 'Unknown') as donor_category,
+             case when f.name like '%Library%' then 'Library' when f.name like '%Athletics%' then 'Athletics'
+                  when f.name like '%Scholarship%' then 'Student Financial Aid'
+                  when f.name like '%Capital%' then 'Prop., Build. & Equipment'
+                  when f.name like '%Unrestricted%' or f.name like '%Annual Fund%' then 'Unrestricted'
+                  else 'Other Purposes' end as purpose, amount, donor_id
+      from g left join d on d.constituent_id = g.donor_id
+      left join f on f.fund = coalesce(nullif(trim(g.fund_code), ''), 'default'))
+select cast(fiscal_year as integer) as fiscal_year, donor_category, coalesce(purpose, 'Total') as purpose,
+       cast(sum(amount) as decimal(19,4)) as amount, count(distinct donor_id) as n_donors
+from r group by grouping sets ((fiscal_year, donor_category, purpose), (fiscal_year, donor_category))
+"""

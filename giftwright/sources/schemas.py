@@ -8,6 +8,7 @@ silently changing the plan.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DecimalType,
     IntegerType,
     LongType,
@@ -19,7 +20,7 @@ from pyspark.sql.types import (
 
 MONEY = DecimalType(19, 4)
 
-_TYPES = {"s": StringType(), "l": LongType(), "i": IntegerType(), "m": MONEY, "t": TimestampNTZType()}
+_TYPES = {"s": StringType(), "l": LongType(), "i": IntegerType(), "m": MONEY, "t": TimestampNTZType(), "b": BooleanType()}
 
 
 def _schema(spec: str) -> StructType:
@@ -93,6 +94,16 @@ SCHEMAS: dict[str, StructType] = {
 # The twelve extracts, in load order.
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# What the target system returns after a load.
+SCHEMAS |= {
+    "target_accounts": _schema(
+        "target_id:l external_id record_type primary_target_id:l auto_created created_at:t modified_at:t"
+    ),
+    "load_results": _schema(
+        "result_key:l load_table external_id is_success:b error field_name field_value loaded_at:t"
+    ),
+}
+
 # Column naming the owning constituent, where a table has one.
 OWNER_COLUMN: dict[str, str] = {
     "names": "owner_id",

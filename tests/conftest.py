@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from giftwright.sources.schemas import TABLES
+from giftwright.sources.schemas import SCHEMAS
 
 
 def data_root() -> str:
@@ -55,6 +55,6 @@ def duck(root: str):
     import duckdb
 
     con = duckdb.connect()
-    for t in TABLES:
+    for t in SCHEMAS:
         con.execute(f"create view {t} as select * from read_parquet('{root}/{t}.parquet')")
     return con

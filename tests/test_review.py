@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from giftwright.plans import contacts, gifts, pledges, review
+from giftwright.plans import contacts, gifts, households, pledges, review, target
 from giftwright.sources.files import read_load_file, write_load_file
 
 
@@ -56,6 +56,53 @@ def test_every_contact_point_has_one_consent_row(spark, root):
         assert r.is_blocked == (r.restriction in ("DNC", "NC", "NE"))
 
 
+def test_everyone_lands_in_one_household(spark, root):
+    """Couples are settled by plain Python from each person's latest partner edge."""
+    people = {r.constituent_id for r in spark.read.parquet(f"{root}/constituents.parquet").collect() if _is_person(r)}
+    latest = {}
+    for r in _rows(spark, root, "relations"):
+        if r.owner_id in people and (r.rel_code or "").rstrip() in ("sp", "lp", "ssp", "dsp"):
+            stamp = (r.modified_at is not None, r.modified_at, r.rel_key)
+            if r.owner_id not in latest or stamp > latest[r.owner_id][0]:
+                latest[r.owner_id] = (stamp, r.related_id)
+    choice = {p: q for p, (_, q) in latest.items() if q in people and q != p}
+    new_partner = {p for p, (_, q) in latest.items() if q is None}
+    partner = {p: q for p, q in choice.items() if choice.get(q) == p}
+    for q in people - set(choice) - new_partner:
+        if suitors := [p for p, chosen in choice.items() if chosen == q]:
+            best = max(suitors, key=lambda p: latest[p][0])
+            partner[best], partner[q] = q, best
+
+    got = {r.constituent_id: r for r in households.settled_households(spark, root).collect()}
+    assert set(got) == people
+    elected = {(r.primary_id, r.secondary_id) for r in households.households(spark, root).collect()}
+    for p, r in got.items():
+        wanted = partner.get(p) or (p + "S" if p in new_partner else None)
+        kind = "couple" if p in partner else "unregistered" if p in new_partner else "single"
+        assert (r.kind, r.partner_id) == (kind, wanted)
+        assert r.unmet_choice == (choice[p] if p in choice and choice[p] != partner.get(p) else None)
+        if kind == "couple":
+            other = got[partner[p]]
+            assert {r.role, other.role} == {"Primary", "Secondary"} and r.household_id == other.household_id
+            if r.role == "Primary":
+                assert r.household_id == p + "H" and (p, partner[p]) in elected
+        else:
+            assert (r.role, r.household_id) == ("Primary", p + "H")
+
+
+def _is_person(r) -> bool:
+    kind = r.table_type.rstrip() if r.table_type is not None else None
+    return kind == "INDIV" or (kind == "" and (r.gender or "").rstrip() == "M")
+
+
+def test_every_account_is_planned_once(spark, root):
+    plan = target.account_plan(spark, root).collect()
+    accounts = [r.target_id for r in _rows(spark, root, "target_accounts")]
+    assert sorted(r.target_id for r in plan if r.target_id is not None) == sorted(accounts)
+    loaded = [r.external_id for r in plan if r.action in ("insert", "update")]
+    assert len(loaded) == len(set(loaded))
+
+
 def test_lifetime_giving_reads_only_what_it_adds_up(spark, small_root):
     plan = gifts.lifetime_giving(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     scans = [set(re.findall(r"(\w+)#", s)) for s in re.findall(r"FileScan parquet \[([^\]]*)\]", plan)]

@@ -114,3 +114,16 @@ def test_backslashes_survive_a_load_file(spark, tmp_path):
     df = spark.createDataFrame(rows, "value string")
     folder = write_load_file(df, str(tmp_path / "file"))
     assert sorted(map(repr, read_load_file(spark, folder, df.schema).collect())) == sorted(map(repr, df.collect()))
+
+
+def test_places_without_a_correction_need_review(spark, tmp_path):
+    rows = [(1, "ny", "usa"), (2, " Bavaria ", "Freistaat"), (3, " ", None), (3, " ", None), (4, "N.J.", " can ")]
+    spark.createDataFrame(rows, "addr_key long, state string, country string").write.parquet(f"{tmp_path}/addresses.parquet")
+    got = {tuple(r) for r in contacts.standard_places(spark, str(tmp_path)).collect()}
+    assert got == {
+        (1, "NY", "United States", False),
+        (2, "Bavaria", "Freistaat", True),
+        (3, None, None, False),
+        (4, "N.J.", "Canada", False),
+    }
+    assert [tuple(r) for r in contacts.countries_to_review(spark, str(tmp_path)).collect()] == [("Freistaat", 1)]

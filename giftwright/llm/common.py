@@ -25,7 +25,8 @@ def ascii_lower(text: Column) -> Column:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes a table into a new folder of the shared work folder and reads it back.
 
-    Cuts the lineage: a lost executor costs a re-read, not a recomputation.
+    Cuts the lineage: a lost executor costs a re-read, not a recomputation. The planner also knows
+    the size of a written table, so a join with a short one need not shuffle the other side.
     """
     spark = df.sparkSession
     folder = f"{run_folder(spark, name)}/table"

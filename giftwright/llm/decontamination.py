@@ -135,7 +135,8 @@ def _item_windows(items: DataFrame, window: int) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    return docs.join(leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    leaking = stored(leaks(docs, benchmark).select("doc_id").distinct(), "leaking-documents")
+    return docs.join(leaking, "doc_id", "left_anti").select(*docs.columns)
 
 
 def leaked_documents(spark: SparkSession, root: str) -> DataFrame:

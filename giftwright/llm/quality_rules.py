@@ -147,7 +147,7 @@ def judge(docs: DataFrame, least_words: int = 50, most_repeats: float = 0.5) ->
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that the rules keep, with all their columns."""
-    rejected = judge(docs).where(~F.col("kept")).select("doc_id")
+    rejected = stored(judge(docs).where(~F.col("kept")).select("doc_id"), "rejected-documents")
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 

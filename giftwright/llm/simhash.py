@@ -137,7 +137,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
 
 def one_per_group(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """The documents left when only the smallest doc_id of each near-duplicate group stays."""
-    copies = near_duplicates(docs, shingle, distance).where("doc_id <> component_id").select("doc_id")
+    copies = stored(
+        near_duplicates(docs, shingle, distance).where("doc_id <> component_id").select("doc_id"), "later-copies"
+    )
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

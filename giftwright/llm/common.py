@@ -1,12 +1,10 @@
-"""Helpers that several text jobs share: word splitting and tables kept between steps."""
+"""Word splitting as the text jobs share it."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from giftwright.session import run_folder
-
 # ASCII white space: blank, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\f\r"
 WHITE_SPACE_RUN = r"[\x20\x09-\x0D]+"
@@ -20,15 +18,3 @@ def words(text: Column) -> Column:
 def ascii_lower(text: Column) -> Column:
     """Lower-cases A-Z and leaves every other character alone."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Writes a table into a new folder of the shared work folder and reads it back.
-
-    Cuts the lineage: a lost executor costs a re-read, not a recomputation. The planner also knows
-    the size of a written table, so a join with a short one need not shuffle the other side.
-    """
-    spark = df.sparkSession
-    folder = f"{run_folder(spark, name)}/table"
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftwright.llm.common import ascii_lower, stored, words
+from giftwright.llm.common import ascii_lower, words
+from giftwright.session import stored
 
 # Units that count as one when they follow a number.
 UNITS = (

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftwright.llm.common import WHITE_SPACE, stored, words
+from giftwright.llm.common import WHITE_SPACE, words
+from giftwright.session import stored
 
 SYMBOLS = "#*$%&|<>"
 PUNCTUATION = "!?.,;:#*$%&|<>()[]{}=+~^_/\\@"

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftwright.llm.common import ascii_lower, stored
+from giftwright.llm.common import ascii_lower
+from giftwright.session import stored
 
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 # (verdict, host and path); a rule also fits the host's subdomains.

@@ -10,9 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftwright.llm.common import stored
 from giftwright.llm.url_filter import host_of
-from giftwright.session import run_folder
+from giftwright.session import run_folder, stored
 
 LINE = "\r\n"
 RECORD_END = LINE * 2

@@ -1,4 +1,4 @@
-"""Versioned tables with a commit log: upserted current state and rewritten results.
+"""Versioned tables with a commit log, and the current state of upserted records.
 
 Parquet has no MERGE, so each applied batch writes a new version folder, and
 a commit record naming the batch and that version is appended only after
@@ -83,25 +83,6 @@ class CommitLog:
         self._load().append((seq, batch_id, version))
 
 
-class VersionedResult:
-    """A result table rewritten per batch; readers see the newest committed version."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.log = CommitLog(spark, folder)
-
-    def publish(self, df: DataFrame, batch_id: str) -> str:
-        seq, _ = self.log.head()
-        version = self.log.new_version(seq + 1)
-        df.write.parquet(version)
-        self.log.commit(seq + 1, batch_id, version)
-        return version
-
-    def read(self) -> DataFrame | None:
-        _, version = self.log.head()
-        return None if version is None else self.spark.read.parquet(version)
-
-
 class CurrentStateTable:
     """Latest version per key of upserted records, kept as a log of applied batches.
 

@@ -66,6 +66,24 @@ def test_parts_that_repeat_across_a_site_go(spark):
     assert got[103] == "Welcome to our site\nStory number 1 of the day"
 
 
+def test_parts_that_repeat_within_articles_go(spark):
+    page = (
+        "<article><h1>Day {0}</h1><div class='lead'><p>Lead {0}</p></div><p>Story number {0} of the day, told at length</p>"
+        "<div class='box'><p>Call our office</p></div><p class='hint'>Tell your friends</p><p>End {0}</p></article>"
+    )
+    rows = [(i, "http://site.org/a", page.format(i)) for i in range(20)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3] == "Day 3\nLead 3\nStory number 3 of the day, told at length\nEnd 3"
+
+
+def test_presentation_counts_beside_content(spark):
+    # Two parts with eight texts each; one of them has a layout of its own for each text.
+    page = "<article><p>{0} is the story of this page</p><div class='x'><p>same {1}</p></div><div class='y'>{2}<p>other {1}</p></div></article>"
+    rows = [(i, "http://site.org/a", page.format(i, i % 8, "<p></p>" * (i % 8))) for i in range(70)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[12] == "12 is the story of this page\nother 4"
+
+
 def test_archives_are_read_back_whole_and_in_order(spark, tmp_path):
     long = "é" * 60
     # Made up: a page that imitates the archive's own records.

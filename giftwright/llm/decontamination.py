@@ -18,7 +18,8 @@ UNITS = (
 PLACEHOLDERS = (
     (rf"(?<=\d )(?:{UNITS})(?![^\s.,;:!?])", "<unit>"),
     (r"(?<!\S)[+\-$€£]*\d[\d.,:/]*%?(?=\D|$)", "<number>"),
-    (r"(?<=[^\s.!?:][ \t])\p{Lu}\p{Ll}+", "<name>"),
+    # Any capitalised word, as a sentence may open with a name; documents and items are treated alike.
+    (r"(?<![^\s\"'“‘«(\[¿¡])\p{Lu}\p{Ll}+", "<name>"),
 )
 BROADCAST_ROWS = 1_000_000
 

@@ -64,6 +64,14 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     assert slots.count() == 0  # names that are one in the question and two in the text
 
 
+def test_leaks_are_found_when_sentences_open_with_names(spark):
+    question = "Alice has 12 apples. Bob has 3 apples.\nCarol has 5 apples. How many apples do they have together?"
+    other = "Erik has 7 apples. Maria has 31 apples.\nPaul has 9 apples. How many apples do they have together?"
+    docs = spark.createDataFrame([(1, other), (2, f"He asked: {other}"), (3, "Paul has a dog. Maria has none.")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, question)], "item_id long, text string")
+    assert {(r.doc_id, r.share) for r in decontamination.leaks(docs, bench).collect()} == {(1, 1.0), (2, 1.0)}
+
+
 def _vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 

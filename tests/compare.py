@@ -6,8 +6,19 @@ import datetime as dt
 import decimal
 import math
 
+import duckdb
 import pandas as pd
 
+from giftwright.sources.schemas import SCHEMAS
+
+
+def duck(root: str):
+    """A DuckDB connection with every extract under `root` as a view."""
+    con = duckdb.connect()
+    for t in SCHEMAS:
+        con.execute(f"create view {t} as select * from read_parquet('{root}/{t}.parquet')")
+    return con
+
 
 def _norm(v):
     if v is None:

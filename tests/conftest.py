@@ -6,8 +6,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from giftwright.sources.schemas import SCHEMAS
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -49,12 +47,3 @@ def odd_root() -> str:
     return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
         os.path.join(data_root(), "odd")
     ) else os.path.join(data_root(), "odd")
-
-
-def duck(root: str):
-    import duckdb
-
-    con = duckdb.connect()
-    for t in SCHEMAS:
-        con.execute(f"create view {t} as select * from read_parquet('{root}/{t}.parquet')")
-    return con

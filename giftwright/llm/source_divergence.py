@@ -28,7 +28,7 @@ GROWTH = 3  # how much longer each level's prefixes are
 FILTER_BITS = 1 << 25
 HELD = 500_000  # entries that a task holds before it passes them on
 SCALE = 1_000_000_000
-MATRIX_CELLS = 1_000_000
+MATRIX_CELLS = 100_000
 
 
 def terms(text: bytes) -> list[bytes]:
@@ -76,13 +76,11 @@ def _kept_prefixes(texts: DataFrame, length: int, stems: bytes | None, stem_leng
             return (word + END)[:length]
 
         def flush() -> Iterator[pa.RecordBatch]:
-            rows = [(lang.decode(), prefix, n) for lang, found in counts.items() for prefix, n in found.items()]
+            for lang, found in counts.items():
+                prefixes, ns = pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang.decode(), len(found)), prefixes, ns], ["lang", "prefix", "n"])
             counts.clear()
             cuts.clear()
-            for a in range(0, len(rows), 100_000):
-                columns = zip(*rows[a : a + 100_000])
-                kinds = (pa.string(), pa.binary(), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["lang", "prefix", "n"])
 
         held = 0
         for batch in batches:
@@ -134,30 +132,30 @@ def _counts(texts: DataFrame, kept: DataFrame) -> DataFrame:
         counts: dict[tuple[str, str], Counter] = {}
 
         def flush() -> Iterator[pa.RecordBatch]:
+            wanted: dict[str, dict[bytes, bool]] = {}
             for (lang, source), found in counts.items():
-                tag = lang.encode()
-                held = [(word.decode(), n) for word, n in found.items() if _has(bits, tag, word)]
-                if held:
-                    words, ns = zip(*held)
-                    columns = [[lang] * len(held), [source] * len(held), words]
-                    arrays = [*(pa.array(c, pa.string()) for c in columns), pa.array(ns, pa.int64())]
-                    yield pa.RecordBatch.from_arrays(arrays, ["lang", "source", "term", "n"])
+                tag, known = lang.encode(), wanted.setdefault(lang, {})
+                known.update((word, _has(bits, tag, word)) for word in found if word not in known)
+                held = [word for word in found if known[word]]
+                keys = [pa.repeat(lang, len(held)), pa.repeat(source, len(held)), pa.array(held, pa.binary())]
+                ns = pa.array([found[word] for word in held], pa.int64())
+                yield pa.RecordBatch.from_arrays([*keys, ns], ["lang", "source", "term", "n"])
             counts.clear()
 
-        read = 0
+        held = 0
         for batch in batches:
             for lang, source, text in zip(*(batch[c].to_pylist() for c in ("lang", "source", "text"))):
                 found = counts.setdefault((lang, source), Counter())
                 before = len(found)
                 found.update(terms(text))
-                read += len(found) - before
-                if read > HELD:
+                held += len(found) - before
+                if held > HELD:
                     yield from flush()
-                    read = 0
+                    held = 0
         yield from flush()
 
-    found = texts.select("lang", "source", "text").mapInArrow(run, "lang string, source string, term string, n long")
-    totals = found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
+    found = texts.select("lang", "source", "text").mapInArrow(run, "lang string, source string, term binary, n long")
+    totals = found.groupBy("lang", "source", F.col("term").cast("string").alias("term")).agg(F.sum("n").alias("n"))
     return totals.join(kept, ["lang", "term"], "left_semi").select("lang", "source", "term", "n")
 
 

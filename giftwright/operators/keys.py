@@ -30,13 +30,25 @@ def resolve_ids(
     return joined.withColumn(out, F.coalesce(F.col("_x_tid"), fallback)).drop("_x_ext", "_x_tid")
 
 
-def build_upsert(new: DataFrame, existing: DataFrame, on: str, keep_existing: Sequence[str], id_col: str = "target_id") -> DataFrame:
-    """Rows to send: values already in the target win for `keep_existing`; a NULL `id_col` means insert."""
-    ex = existing.select(F.col(on).alias("_e_on"), F.col(id_col).alias("_e_id"), *[F.col(c).alias(f"_e_{c}") for c in keep_existing])
-    out = new.join(ex, F.col(on) == F.col("_e_on"), "left")
-    sets = {c: F.coalesce(F.col(f"_e_{c}"), F.col(c)) for c in keep_existing}
-    sets[id_col] = F.col("_e_id")
-    return out.withColumns(sets).drop("_e_on", "_e_id", *[f"_e_{c}" for c in keep_existing])
+def values_to_send(
+    new: DataFrame, held: DataFrame, on: str, fields: Sequence[str], id_col: str = "target_id"
+) -> DataFrame:
+    """Rows for a target that keeps the values it has: `on`, `id_col`, action and the fields.
+
+    `held` has one row per account of the target, with its id and current values. New accounts are
+    inserted whole. Known ones are updated with the values that the target lacks, the other fields
+    being NULL; those that lack nothing give no row.
+    """
+    known = held.select(F.col(on).alias("_h_on"), F.col(id_col).alias("_h_id"), *[F.col(c).alias(f"_h_{c}") for c in fields])
+    inserted = F.col("_h_id").isNull()
+    sent = {c: F.when(inserted | F.col(f"_h_{c}").isNull(), F.col(c)) for c in fields}
+    rows = new.join(known, F.col(on) == F.col("_h_on"), "left").select(
+        on,
+        F.col("_h_id").alias(id_col),
+        F.when(inserted, "insert").otherwise("update").alias("action"),
+        *[value.alias(c) for c, value in sent.items()],
+    )
+    return rows.where((F.col("action") == "insert") | F.coalesce(*fields).isNotNull())
 
 
 def backfill_ids(df: DataFrame, results: DataFrame, on: str, id_col: str, result_id: str = "Id", result_key: str = "external_id") -> DataFrame:

@@ -24,6 +24,7 @@ from giftwright.operators.profiling import (
 )
 from giftwright.operators.quality import union_all
 from giftwright.operators.survivorship import top_k
+from giftwright.session import stored
 from giftwright.sources.extracts import Extracts
 from giftwright.sources.schemas import LOOKUP_MAP, SCHEMAS, TABLES
 
@@ -213,6 +214,49 @@ def picklist_values(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+LONGEST_CODE = 64  # longer values are told apart by a digest and match no code
+
+
+def text_columns(table: str) -> list[str]:
+    """Text columns of a source table that could hold codes; the code lists' own codes are left out."""
+    own = ("code", "code_table") if table == "code_values" else ()
+    return [f.name for f in SCHEMAS[table].fields if f.dataType == StringType() and f.name not in own]
+
+
+def column_values(src: Extracts) -> DataFrame:
+    """(table_name, column_name, value): every different value of every text column, blank ones left out."""
+    found = []
+    for table in TABLES:
+        texts = text_columns(table)
+        if not texts:
+            continue
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.rtrim(c).alias("text")) for c in texts])
+        short = F.when(F.length("text") <= LONGEST_CODE, F.col("text")).otherwise(F.concat(F.lit("\0"), F.sha2("text", 256)))
+        rows = src.raw(table).select(F.inline(cells)).where("text <> ''")
+        found.append(rows.select(F.lit(table).alias("table_name"), "column_name", short.alias("value")).distinct())
+    return union_all(found)
+
+
+def inferred_lookups(spark: SparkSession, root: str, least_share: float = 0.8) -> DataFrame:
+    """Which text columns hold codes of which code list, judged by their values alone.
+
+    A column belongs to a list when at least `least_share` of its different values are codes of it.
+    `is_mapped` tells whether the known lookup map says the same.
+    """
+    src = Extracts(spark, root)
+    values = stored(column_values(src), "column-values")
+    codes = src.raw("code_values").select(F.col("code_table").alias("lookup_table"), F.rtrim("code").alias("value")).distinct()
+    column = ["table_name", "column_name"]
+    known = values.join(codes, "value").groupBy(*column, "lookup_table").agg(F.count("*").alias("n_known"))
+    mapped = lookup_map_frame(spark).withColumn("_mapped", F.lit(True))
+    return (
+        known.join(values.groupBy(*column).agg(F.count("*").alias("n_values")), column)
+        .where(F.col("n_known") / F.col("n_values") >= least_share)
+        .join(mapped, [*column, "lookup_table"], "left")
+        .select(*column, "lookup_table", "n_values", "n_known", F.col("_mapped").isNotNull().alias("is_mapped"))
+    )
+
+
 def max_lengths(spark: SparkSession, root: str) -> DataFrame:
     """Longest value of each text column (code points, trailing blanks excluded)."""
     src = Extracts(spark, root)
@@ -353,3 +397,19 @@ union all
 select e.table_name, e.column_name, e.code_number, e.code, e.label, inv.data_type, inv.lookup_table, cu.n_rows
 from e join cu using (table_name, column_name, code_number) join inv using (table_name, column_name)
 """
+
+_CELLS = "\n  union all ".join(
+    f"select distinct '{t}' as table_name, '{c}' as column_name, rtrim({c}) as value from {t}" for t in TABLES for c in text_columns(t)
+)
+INFERRED_LOOKUPS_SQL = f"""
+with v as (
+  select * from (
+  {_CELLS})
+  where value <> ''),
+c as (select distinct code_table as lookup_table, rtrim(code) as value from code_values),
+n as (select table_name, column_name, count(*) as n_values from v group by 1, 2),
+k as (select table_name, column_name, lookup_table, count(*) as n_known from v join c using (value) group by 1, 2, 3)
+select table_name, column_name, lookup_table, n_values, n_known,
+       (table_name, column_name, lookup_table) in ({", ".join(f"('{t}', '{c}', '{l}')" for (t, c), l in LOOKUP_MAP.items())}) as is_mapped
+from k join n using (table_name, column_name) where n_known / n_values::double >= 0.8
+"""

@@ -11,6 +11,7 @@ from giftwright.functions.constituents import entity_kind, is_person
 from giftwright.functions.dates import period_start, swap_reversed
 from giftwright.functions.text import not_blank, rt
 from giftwright.plans.households import partner_of
+from giftwright.session import stored
 from giftwright.sources.extracts import Extracts, lookup
 
 
@@ -71,6 +72,82 @@ def relationships(spark: SparkSession, root: str) -> DataFrame:
     return build_relationships(Extracts(spark, root))
 
 
+PARTNER_CODES = ("sp", "lp", "ssp", "dsp")
+
+
+def _ties(src: Extracts) -> dict[str, DataFrame]:
+    """(person_id, relative_id) of recorded parents, siblings and partners, whichever side recorded them."""
+    people = src.raw("constituents").where(is_person()).select("constituent_id")
+    relations = (
+        src.raw("relations")
+        .where("owner_id <> related_id")
+        .join(people, F.col("owner_id") == F.col("constituent_id"), "left_semi")
+        .join(people, F.col("related_id") == F.col("constituent_id"), "left_semi")
+        .select(rt("rel_code").alias("role"), "owner_id", "related_id")
+    )
+
+    def pairs(roles: tuple[str, ...], person: str, relative: str) -> DataFrame:
+        rows = relations.where(F.col("role").isin(*roles))
+        return rows.select(F.col(person).alias("person_id"), F.col(relative).alias("relative_id"))
+
+    def mutual(*roles: str) -> DataFrame:
+        return pairs(roles, "owner_id", "related_id").unionByName(pairs(roles, "related_id", "owner_id")).distinct()
+
+    parents = pairs(("ch",), "owner_id", "related_id").unionByName(pairs(("pa",), "related_id", "owner_id")).distinct()
+    return {
+        "parents": stored(parents, "parents"),
+        "siblings": stored(mutual("sib"), "siblings"),
+        "partners": stored(mutual(*PARTNER_CODES), "partners"),
+    }
+
+
+def _of(relatives: DataFrame, theirs: DataFrame) -> DataFrame:
+    """The relatives of relatives: for instance the parents of partners."""
+    onward = theirs.select(F.col("person_id").alias("_via"), F.col("relative_id").alias("_next"))
+    found = relatives.join(onward, F.col("relative_id") == F.col("_via")).where("person_id <> _next")
+    return found.select("person_id", F.col("_next").alias("relative_id")).distinct()
+
+
+def ancestors(parents: DataFrame) -> DataFrame:
+    """(person_id, relative_id, generations) of everyone reached over two or more parents, by the shortest way.
+
+    Each round goes one generation up from the pairs found in the round before. Pairs already known
+    are left out, so circular parentage comes to an end.
+    """
+    known = latest = parents.withColumn("generations", F.lit(1))
+    generations = 1
+    while True:
+        generations += 1
+        further = _of(latest, parents).join(known, ["person_id", "relative_id"], "left_anti")
+        latest = stored(further.withColumn("generations", F.lit(generations)), "ancestors")
+        if latest.isEmpty():
+            return known.where("generations > 1")
+        known = known.unionByName(latest)
+
+
+def derived_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Family ties that follow from recorded ones: ancestors beyond the parents, and in-laws.
+
+    `role` says what the relative is to the person; `is_recorded` whether any relation names the two.
+    """
+    src = Extracts(spark, root)
+    ties = _ties(src)
+    parents, siblings, partners = ties["parents"], ties["siblings"], ties["partners"]
+    in_laws = {
+        "parent-in-law": _of(partners, parents),
+        "sibling-in-law": _of(partners, siblings).unionByName(_of(siblings, partners)).distinct(),
+    }
+    found = ancestors(parents).select("person_id", "relative_id", F.lit("ancestor").alias("role"), "generations")
+    for role, pairs in in_laws.items():
+        found = found.unionByName(pairs.select("*", F.lit(role).alias("role"), F.lit(None).cast("int").alias("generations")))
+    named = src.raw("relations").select(F.col("owner_id").alias("person_id"), F.col("related_id").alias("relative_id"))
+    named = named.unionByName(named.select(F.col("relative_id").alias("person_id"), F.col("person_id").alias("relative_id")))
+    recorded = named.distinct().withColumn("_named", F.lit(True))
+    return found.join(recorded, ["person_id", "relative_id"], "left").select(
+        "person_id", "relative_id", "role", "generations", F.col("_named").isNotNull().alias("is_recorded")
+    )
+
+
 def relation_type_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Family relations whose either end is an organisation rather than a person."""
     src = Extracts(spark, root)
@@ -167,3 +244,26 @@ p as (select owner_id as a, related_id as b from e where related_id in {_PERSON}
 select x.a as constituent_id, x.b as partner_id, y.b as partners_partner_id
 from p x join p y on y.a = x.b where y.b <> x.a
 """
+
+DERIVED_RELATIONSHIPS_SQL = """
+with recursive people as (
+  select constituent_id as id from constituents
+  where rtrim(table_type) = 'INDIV' or (rtrim(table_type) = '' and rtrim(gender) = 'M')),
+r as (
+  select rtrim(rel_code) as code, owner_id as a, related_id as b from relations
+  where owner_id <> related_id and owner_id in (from people) and related_id in (from people)),
+up as (select a as x, b as y from r where code = 'ch' union select b, a from r where code = 'pa'),
+sib as (select a as x, b as y from r where code = 'sib' union select b, a from r where code = 'sib'),
+mate as (
+  select a as x, b as y from r where code in ('sp', 'lp', 'ssp', 'dsp')
+  union select b, a from r where code in ('sp', 'lp', 'ssp', 'dsp')),
+walk as (select x, y, 1 as n from up union select walk.x, up.y, n + 1 from walk join up on up.x = walk.y where n < 30),
+ties as (
+  select x, y, 'ancestor' as role, min(n) as generations from walk group by x, y having min(n) > 1
+  union all select distinct mate.x, up.y, 'parent-in-law', null from mate join up on up.x = mate.y
+  union all (select mate.x, sib.y, 'sibling-in-law', null from mate join sib on sib.x = mate.y
+             union select sib.x, mate.y, 'sibling-in-law', null from sib join mate on mate.x = sib.y))
+select x as person_id, y as relative_id, role, generations,
+       exists (select 1 from relations where (owner_id = x and related_id = y) or (owner_id = y and related_id = x)) as is_recorded
+from ties where x <> y
+"""

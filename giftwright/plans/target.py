@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from giftwright.functions.constituents import is_organisation, is_person
 from giftwright.functions.text import blank_null, eq, is_blank
-from giftwright.plans.accounts import ORGANIZATIONS_SQL, PERSONS_SQL
+from giftwright.operators.keys import values_to_send
+from giftwright.plans.accounts import ORGANIZATIONS_SQL, PERSONS_SQL, build_persons
 from giftwright.plans.households import (
     HOUSEHOLD_LINKS_SQL,
     HOUSEHOLDS_SQL,
@@ -99,6 +100,21 @@ def account_plan(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(plan.schema).parquet(folder).select("external_id", "target_id", "action")
 
 
+NAME_FIELDS = ("title", "first_name", "middle_name", "last_name", "suffix", "formal_name")
+
+
+def names_to_send(src: Extracts, held: DataFrame) -> DataFrame:
+    """Person names for a target that already holds some: its own values win, only missing ones are sent.
+
+    `held` has constituent_id and the name fields as the target has them, for persons it knows. A
+    person the target has no account for is inserted with every value. Once the target holds what was
+    sent, nothing is left to send.
+    """
+    ids = target_ids(src).withColumnRenamed("external_id", "constituent_id")
+    accounts = ids.join(held.select("constituent_id", *NAME_FIELDS), "constituent_id", "left")
+    return values_to_send(build_persons(src), accounts, "constituent_id", NAME_FIELDS)
+
+
 def rejected_load_rows(spark: SparkSession, root: str) -> DataFrame:
     """Load rows that the target rejected, grouped by load table, error class and offending value.
 

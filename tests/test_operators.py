@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from giftwright.functions.rules import classify, fit_length, remap
-from giftwright.operators.keys import backfill_ids, build_upsert, delete_set, external_id, resolve_ids
+from giftwright.operators.keys import backfill_ids, delete_set, external_id, resolve_ids, values_to_send
 from giftwright.operators.reshape import pivot_best_by_type, unpivot_slots
 from giftwright.operators.survivorship import flag_primary, pick_best
 
@@ -17,11 +17,22 @@ def test_resolve_ids_with_default(spark):
     assert got == {"a": "T1", "b": "DEFAULT", None: "DEFAULT"}
 
 
-def test_build_upsert_keeps_existing_values(spark):
-    new = spark.createDataFrame([("u1", "new@x"), ("u2", "n2@x")], "key string, email string")
-    existing = spark.createDataFrame([("u1", "ID1", "old@x")], "key string, target_id string, email string")
-    got = {r.key: (r.email, r.target_id) for r in build_upsert(new, existing, "key", ["email"]).collect()}
-    assert got == {"u1": ("old@x", "ID1"), "u2": ("n2@x", None)}
+def test_values_of_the_target_win_and_a_second_run_sends_nothing(spark):
+    fields = ["email", "phone"]
+    new = spark.createDataFrame(
+        [("u1", "new@x", "1"), ("u2", "n2@x", None), ("u3", "n3@x", "3"), ("u4", None, None)], "key string, email string, phone string"
+    )
+    held = spark.createDataFrame(
+        [("u1", 1, "old@x", None), ("u3", 3, "n3@x", "9")], "key string, target_id long, email string, phone string"
+    )
+    sent = values_to_send(new, held, "key", fields)
+    assert {tuple(r) for r in sent.collect()} == {
+        ("u1", 1, "update", None, "1"), ("u2", None, "insert", "n2@x", None), ("u4", None, "insert", None, None),
+    }
+    now_held = spark.createDataFrame(
+        [("u1", 1, "old@x", "1"), ("u2", 2, "n2@x", None), ("u3", 3, "n3@x", "9"), ("u4", 4, None, None)], held.schema
+    )
+    assert values_to_send(new, now_held, "key", fields).isEmpty()
 
 
 def test_backfill_and_delete_set(spark):

@@ -25,9 +25,9 @@ POSTAL_TYPES = ("Home", "Mailing", "Billing", "Shipping")
 ELECTRONIC_LABELS = ("E-Mail", "Internet", "Phone")
 
 
-def distinct_addresses(src: Extracts) -> DataFrame:
-    """Addresses with exact repeats once (rows equal in addr_key are copies)."""
-    return src.distinct("addresses")
+def distinct_addresses(src: Extracts, *columns: str) -> DataFrame:
+    """Addresses with exact repeats once, with the given columns or all (rows equal in addr_key are copies)."""
+    return src.distinct("addresses", *(("addr_key", *columns) if columns else ()))
 
 
 def with_seasons(df: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def with_seasons(df: DataFrame) -> DataFrame:
 
 def address_seasons(spark: SparkSession, root: str) -> DataFrame:
     """Seasonal start month, end month and end day from each address's month flags."""
-    addrs = distinct_addresses(Extracts(spark, root))
+    addrs = distinct_addresses(Extracts(spark, root), *MONTH_COLUMNS)
     return with_seasons(addrs).select("addr_key", "season_start_month", "season_end_month", "season_end_day")
 
 
@@ -102,7 +102,8 @@ def addresses(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_
 
 def seasonal_addresses_in_use(spark: SparkSession, root: str, month: int = 10) -> DataFrame:
     """Mailing addresses in use in `month`, with each owner's preferred one for that month."""
-    addrs = distinct_addresses(Extracts(spark, root)).filter(eq(month_flag(month), "Y") & eq("mail_flag", "Y"))
+    columns = ("owner_id", "locator", "mail_flag", "modified_at", *MONTH_COLUMNS)
+    addrs = distinct_addresses(Extracts(spark, root), *columns).filter(eq(month_flag(month), "Y") & eq("mail_flag", "Y"))
     all_y = F.forall(month_flags(), lambda f: F.coalesce(f == "Y", F.lit(False)))
     order = [F.when(eq(rt("locator"), "g"), 0).otherwise(1), F.col("modified_at").desc(), F.col("addr_key").desc()]
     addrs = flag_primary(addrs, ["owner_id"], "addr_key", order, flag="preferred_for_month")
@@ -117,7 +118,8 @@ def build_phones(src: Extracts, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFra
     phone_rows = phones.select(
         F.col("phone_key").cast("string").alias("phone_id"), "owner_id", tr("phone_number").alias("number"), "usage_type"
     )
-    addrs = distinct_addresses(src).join(owners, F.col("owner_id") == F.col("constituent_id"), "left_semi")
+    numbers = distinct_addresses(src, "owner_id", "addr_type", "phone", "alt_phone", "fax_phone")
+    addrs = numbers.join(owners, F.col("owner_id") == F.col("constituent_id"), "left_semi")
     addrs = lookup(addrs, src.codes("address_type"), rt("addr_type"), "_label", how="inner")
     t = rt("addr_type")
     business = F.when(t.isin("b", "bf"), "Business").otherwise("Home")
@@ -208,7 +210,7 @@ def emails(spark: SparkSession, root: str) -> DataFrame:
 
 def build_contact_point_summary(src: Extracts) -> DataFrame:
     addrs = (
-        distinct_addresses(src)
+        distinct_addresses(src, "owner_id", "line1", "city", "postal_code", "mail_flag", "modified_at")
         .groupBy(F.col("owner_id").alias("_a_owner"))
         .agg(
             F.count_distinct(F.when(not_blank("line1") | not_blank("city") | not_blank("postal_code"), F.col("addr_key"))).alias(

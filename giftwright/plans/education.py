@@ -67,11 +67,11 @@ def person_schools(src: Extracts) -> DataFrame:
 
 
 def with_institution(src: Extracts, schools: DataFrame, how: str = "inner") -> DataFrame:
-    return schools.join(F.broadcast(institution_labels(src)), rt("institution_code") == F.col("_icode"), how)
+    return schools.join(institution_labels(src), rt("institution_code") == F.col("_icode"), how)
 
 
 def with_degree(src: Extracts, schools: DataFrame) -> DataFrame:
-    return schools.join(F.broadcast(degree_lookup(src)), F.upper(rt("degree_code")) == F.col("_deg"), "left")
+    return schools.join(degree_lookup(src), F.upper(rt("degree_code")) == F.col("_deg"), "left")
 
 
 def build_person_credentials(src: Extracts, home_label: str = "Home College") -> DataFrame:
@@ -188,7 +188,7 @@ def majors_minors(spark: SparkSession, root: str) -> DataFrame:
     )
     rows = schools.select("school_key", "owner_id", F.inline(F.filter(slots, lambda s: not_blank(s["code"]))))
     canon = subject_canon(src).select(F.col("code").alias("_scode"), "subject_id")
-    rows = rows.join(F.broadcast(canon), F.col("code") == F.col("_scode"), "left")
+    rows = rows.join(canon, F.col("code") == F.col("_scode"), "left")
     return rows.select(
         F.concat(F.lit("con"), F.col("n").cast("string"), F.lit("_"), F.col("school_key").cast("string")).alias("id"),
         "school_key",

@@ -64,7 +64,7 @@ def build_outright_gifts(src: Extracts) -> DataFrame:
         ["donor_id", "effective_date", "tender", "stated_total", "campaign_code", "solicitation_code"],
     )
     sol = solicitation_campaigns(src)
-    txns = txns.join(F.broadcast(sol), rt("h_solicitation_code") == sol["code"], "left")
+    txns = txns.join(sol, rt("h_solicitation_code") == sol["code"], "left")
     campaign = F.when(not_blank("sol_campaign"), F.col("sol_campaign")).otherwise(default_code("h_campaign_code"))
     people = src.raw("constituents").filter(is_person()).select(F.col("constituent_id").alias("_person"))
     txns = txns.join(people, F.col("h_donor_id") == F.col("_person"), "left")
@@ -120,7 +120,7 @@ def build_campaign_results(src: Extracts) -> DataFrame:
         .groupBy("_cid")
         .agg(F.min("label").alias("campaign_name"), F.min("year").alias("campaign_year"))
     )
-    out = per.join(F.broadcast(camps), per["campaign_id"] == camps["_cid"], "left")
+    out = per.join(camps, per["campaign_id"] == camps["_cid"], "left")
     return out.select("campaign_id", "campaign_name", "campaign_year", "n_transactions", "n_donors", "amount")
 
 
@@ -186,7 +186,7 @@ def build_fund_giving_by_year(src: Extracts) -> DataFrame:
         .groupBy("_fund")
         .agg(F.min("label").alias("fund_name"))
     )
-    out = per.join(F.broadcast(funds), per["fund"] == funds["_fund"], "left")
+    out = per.join(funds, per["fund"] == funds["_fund"], "left")
     return out.select("fund", "year", "fund_name", "amount", "n_donors")
 
 

@@ -90,7 +90,7 @@ def build_expand_lookup_codes(src: Extracts) -> DataFrame:
     codes = src.raw("code_values").select(
         F.col("code_table").alias("lookup_table"), rt("code").alias("code"), F.trim("value").alias("label")
     )
-    joined = lk.join(F.broadcast(codes), "lookup_table", "inner")
+    joined = codes.join(F.broadcast(lk), "lookup_table", "inner")
     # Numbering runs over one column's code list at a time, which the fixed-size code table bounds.
     order = Window.partitionBy("table_name", "column_name").orderBy("code", "label")
     return joined.select(
@@ -207,7 +207,7 @@ def picklist_values(spark: SparkSession, root: str) -> DataFrame:
         .groupBy(F.col("code_table").alias("lookup_table"), rt("code").alias("value"))
         .agg(F.min(F.trim("value")).alias("label"))
     )
-    known = lk.join(F.broadcast(codes), "lookup_table", "inner").drop("lookup_table").withColumn("_known", F.lit(True))
+    known = codes.join(F.broadcast(lk), "lookup_table", "inner").drop("lookup_table").withColumn("_known", F.lit(True))
     out = counts.join(known, ["table_name", "column_name", "value"], "left")
     return out.select(
         "table_name", "column_name", "value", "n_rows", F.coalesce("_known", F.lit(False)).alias("is_known"), "label"

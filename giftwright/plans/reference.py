@@ -36,7 +36,7 @@ def source_codes(spark: SparkSession, root: str) -> DataFrame:
     """Solicitation source codes attached to their campaign, or to the default campaign."""
     rows = _codes(spark, root, "solicitation").filter(not_blank("code"))
     known = _codes(spark, root, "campaign").select(tr("code").alias("_camp")).filter(F.col("_camp") != "").distinct()
-    out = rows.join(F.broadcast(known), tr("campaign") == F.col("_camp"), "left")
+    out = rows.join(known, tr("campaign") == F.col("_camp"), "left")
     return out.select(
         tr("code").alias("source_code"),
         tr("value").alias("name"),

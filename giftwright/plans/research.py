@@ -165,7 +165,7 @@ def demographic_assessments(spark: SparkSession, root: str) -> DataFrame:
 
 def _code_or(codes: DataFrame, value: Column, default: str | None, name: str, df: DataFrame) -> DataFrame:
     known = codes.select(F.col("code").alias(f"_{name}")).filter(F.col(f"_{name}") != "").distinct()
-    out = df.join(F.broadcast(known), value == F.col(f"_{name}"), "left")
+    out = df.join(known, value == F.col(f"_{name}"), "left")
     fallback = F.lit(default) if default is not None else F.lit(None).cast("string")
     return out.withColumn(name, F.coalesce(F.col(f"_{name}"), fallback))
 

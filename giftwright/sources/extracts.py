@@ -52,9 +52,7 @@ class Extracts:
     def codes(self, code_table: str, *extra: str) -> DataFrame:
         """One code list: `code` right-trimmed, `label` trimmed, plus extra columns.
 
-        The code table is a fixed-size reference list (about a thousand rows for
-        the whole data set, not growing with the extract), so joins against it
-        are broadcast; see `lookup`.
+        Code lists are short as a rule, so the planner broadcasts them; see `lookup`.
         """
         return (
             self.raw("code_values")
@@ -70,7 +68,7 @@ def lookup(df: DataFrame, codes: DataFrame, key: Column, label_name: str, how: s
     """Decodes `key` against a code list and adds its label as `label_name`.
 
     The code list is de-duplicated on the code so a padded duplicate can never
-    multiply fact rows, and broadcast because code lists have a fixed size.
+    multiply fact rows. The planner broadcasts it as long as it is small.
     """
     codes1 = codes.groupBy("code").agg(F.min("label").alias(label_name))
-    return df.join(F.broadcast(codes1), key == codes1["code"], how).drop(codes1["code"])
+    return df.join(codes1, key == codes1["code"], how).drop(codes1["code"])

@@ -14,8 +14,8 @@ from giftwright.llm.passages import passages
 from giftwright.llm.suffix_merge import repeated_starts
 from giftwright.session import stored
 
-SLICE_BYTES = 4 << 20  # passages merged at once; those of one key stay together
-SHARD_BYTES = 2 << 20
+SLICE_BYTES = 1 << 18  # passages merged at once; those of one key stay together
+SHARD_BYTES = 1 << 17
 
 PASSAGES = "key long, content long, doc_id long, start long, n int, copy boolean"
 SPANS = "doc_id long, start long, stop long"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-STEP = 2  # bytes by which one refinement extends the compared prefix
+STEPS = (5, 4, 2, 1)  # bytes by which one refinement may extend the compared prefix
 SEPARATOR = 0  # text bytes are stored plus one; UTF-8 has no byte above 0xF4
 
 
@@ -27,33 +27,55 @@ def sorted_rotations(text: np.ndarray, depth: int) -> np.ndarray:
         size *= 2
 
 
-def transform(text: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """The two bytes before each rotation, in the rotations' order."""
-    return (text[order - 2].astype(np.uint16) << 8) | text[order - 1]
+def transform(text: np.ndarray, order: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each rotation in order: the `step` bytes before it, and the place of the rotation they start."""
+    ahead = np.zeros(len(order), np.uint64)
+    for i in range(step, 0, -1):
+        ahead = (ahead << np.uint64(8)) | text[order - i]
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
+    return ahead, place[order - step]
 
 
-def merged_blocks(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleaves the sorted rotations of all shards by their first `depth` bytes.
+def joined_transforms(shards: list[np.ndarray], orders: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """(symbols, earlier, step): the shards' transforms end to end, in steps as long as 16 bits can number.
 
-    Returns, for each place of the merged order, the row among the shards' rows laid end to end,
-    and whether a new block of equal prefixes starts there. The shards are not sorted again: the
-    interleave says only which shard comes next. It starts with one shard after the other, which is
-    right for the empty prefix. Taking its rows by the bytes before them gives the interleave that
-    is right for prefixes longer by these bytes, and splits the blocks that they tell apart.
+    `symbols` numbers the bytes before each rotation in their order; `earlier` is the row they start.
     """
-    symbols = np.concatenate(transforms)
-    shards = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(t) for t in transforms])
+    firsts = np.cumsum([0, *map(len, orders)])
+    for step in STEPS:
+        if depth % step == 0:
+            parts = [transform(shard, order, step) for shard, order in zip(shards, orders)]
+            different, symbols = np.unique(np.concatenate([ahead for ahead, _ in parts]), return_inverse=True)
+            if len(different) <= 1 << 16:
+                break
+    earlier = np.concatenate([rows + np.int32(first) for (_, rows), first in zip(parts, firsts)])
+    return symbols.astype(np.uint16 if len(different) <= 1 << 16 else np.int64), earlier, step
+
+
+def merged_blocks(symbols: np.ndarray, earlier: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Interleaves the sorted rotations of all shards in `steps` refinements.
+
+    Returns the rows, numbered over the shards laid end to end, whose prefix occurs more than once, in
+    merged order, and for each whether a new block of equal prefixes starts there. The shards are not
+    sorted again. The interleave starts with one shard after the other, which is right for the empty
+    prefix. Taking its rows by the bytes before them gives the interleave of the rotations that start
+    at these bytes, right for longer prefixes, and splits the blocks that they tell apart. A row alone
+    in its block stays alone, and so do the rotations before it: they are left out of later steps.
+    """
+    rows = np.arange(len(symbols), dtype=np.int32)
     new_block = np.zeros(len(symbols), bool)
     new_block[:1] = True
-    for _ in range(0, depth, STEP):
-        before = np.empty_like(symbols)
-        before[np.argsort(shards, kind="stable")] = symbols
+    for _ in range(steps):
         block = np.cumsum(new_block, dtype=np.int32)
-        taken = np.argsort(before, kind="stable")
-        shards, before, block = shards[taken], before[taken], block[taken]
-        new_block[1:] = (before[1:] != before[:-1]) | (block[1:] != block[:-1])
-    rows = np.empty(len(symbols), np.int64)
-    rows[np.argsort(shards, kind="stable")] = np.arange(len(symbols))
+        ahead = symbols[rows]
+        taken = np.argsort(ahead, kind="stable")
+        ahead, block = ahead[taken], block[taken]
+        rows = earlier[rows[taken]]
+        new_block = np.ones(len(rows) + 1, bool)
+        new_block[1:-1] = (ahead[1:] != ahead[:-1]) | (block[1:] != block[:-1])
+        shared = ~(new_block[:-1] & new_block[1:])
+        rows, new_block = rows[shared], new_block[:-1][shared]
     return rows, new_block
 
 
@@ -76,14 +98,13 @@ def repeated_starts(texts: list[bytes], live: list[int], length: int, shard_byte
     cuts = ends[np.searchsorted(ends, ends[-1] * np.arange(1, n_shards) / n_shards)]
     bounds = np.unique(np.concatenate(([0], cuts, [ends[-1]])))
 
-    transforms, places = [], []
+    shards, orders = [], []
     for begin, end in zip(bounds.tolist(), bounds[1:].tolist()):
-        shard = symbols[begin:end]
-        order = sorted_rotations(shard, length)
-        transforms.append(transform(shard, order))
-        places.append(order + begin)
-    rows, new_block = merged_blocks(transforms, length)
-    place = np.concatenate(places)[rows]
+        shards.append(symbols[begin:end])
+        orders.append(sorted_rotations(shards[-1], length))
+    joined, earlier, step = joined_transforms(shards, orders, length)
+    rows, new_block = merged_blocks(joined, earlier, length // step)
+    place = np.concatenate([order + begin for order, begin in zip(orders, bounds.tolist())])[rows]
     block = np.cumsum(new_block)
     counted = is_live[place]
     place, block = place[counted], block[counted]

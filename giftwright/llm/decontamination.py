@@ -31,29 +31,32 @@ def template(text: Column) -> Column:
     return text
 
 
-def _windows(canonical: str, size: int) -> Column:
-    """One hash per run of `size` words; a shorter text is one run."""
-    hashed = F.transform(
-        canonical, lambda w, i: F.xxhash64(w, *[F.get(canonical, i + k) for k in range(1, size)])
-    )
-    return F.slice(hashed, F.lit(1), F.greatest(F.size(canonical) - (size - 1), F.least(F.size(canonical), F.lit(1))))
-
+def _runs(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """(key, at, run, values) for every run of `size` words; a shorter text is one run.
 
-def _slots(canonical: Column, original: Column, start: Column, size: int) -> Column:
-    """Which slots of a window hold equal values: for each slot, the first slot with its value."""
-    pairs = F.arrays_zip(
-        F.slice(canonical, start + 1, size).alias("c"), F.slice(original, start + 1, size).alias("o")
+    `run` hashes the words with their placeholders. `values` has, for each place of the run that is a
+    placeholder, a hash of the word that stood there.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    worded = rows.select(
+        key, words(ascii_lower(template(text))).alias("canonical"), words(ascii_lower(text)).alias("original")
+    ).select(
+        key,
+        F.transform("canonical", lambda w: F.xxhash64(w)).alias("hashes"),
+        F.transform(
+            "canonical", lambda w, i: F.when(w.contains("<"), F.xxhash64(F.get("original", i)))
+        ).alias("values"),
     )
-    values = F.transform(F.filter(pairs, lambda p: p["c"].contains("<")), lambda p: p["o"])
-    return F.transform(values, lambda v: F.array_position(values, v))
 
+    def run(word: Column, i: Column) -> Column:
+        return F.struct(
+            F.xxhash64(word, *[F.get("hashes", i + k) for k in range(1, size)]).alias("run"),
+            F.array(*[F.get("values", i + k) for k in range(size)]).alias("values"),
+        )
 
-def _prepared(rows: DataFrame, key: str) -> DataFrame:
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return rows.select(
-        F.col(key).alias(key),
-        F.transform(words(ascii_lower(template(text))), lambda w: F.xxhash64(w)).alias("hashes"),
-        text.alias("text"),
+    n_runs = F.greatest(F.size("hashes") - (size - 1), F.least(F.size("hashes"), F.lit(1)))
+    return worded.select(key, F.posexplode(F.slice(F.transform("hashes", run), F.lit(1), n_runs)).alias("at", "found")).select(
+        key, "at", "found.run", "found.values"
     )
 
 
@@ -62,55 +65,52 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = 5, least_share: f
 
     `docs` needs doc_id and text, `benchmark` item_id and text. Numbers, names and units become
     typed placeholders; every run of `window` words of every document is then looked up among those
-    of the items. A run counts only if equal slots stay equal: a question that names one person
-    twice is not matched by a text that names two. An item is held when `least_share` of its
-    distinct runs are found. Runs that are placeholders only say nothing and are left out.
+    of the items. Runs that keep the distance they have in the item stand for one question, and what
+    is equal in the item must be equal there: a question that names one person twice is not matched by
+    a text that names two. Runs copied word for word count in any case. An item is held when
+    `least_share` of its distinct runs are found. Runs that are placeholders only say nothing and are
+    left out.
 
     NULL and empty texts hold nothing and are held by nothing; items shorter than `window` words
     can match a document of just these words only. Repeated rows of either table count once.
     """
+    literal = F.exists(F.slice("values", F.lit(1), F.col("n_words")), lambda v: v.isNull())
     items = benchmark.where("item_id is not null").select("item_id", "text")
-    asked = stored(_item_windows(items, window), "benchmark-windows")
+    n_words = F.least(F.size(words(F.col("text"))), F.lit(window))
+    sized = items.select("item_id", n_words.alias("n_words")).where("n_words > 0").groupBy("item_id").agg(F.max("n_words").alias("n_words"))
+    asked = stored(
+        _runs(items, "item_id", window)
+        .join(sized, "item_id")
+        .where(literal)
+        .select("item_id", F.col("at").alias("item_at"), "run", F.col("values").alias("item_values"))
+        .distinct(),
+        "benchmark-runs",
+    )
     sizes = asked.groupBy("item_id").agg(F.count_distinct("run").alias("n_windows"))
-    runs = asked.select("run").distinct()
     few = asked.count() <= BROADCAST_ROWS  # beyond it the join shuffles both sides
     hint = F.broadcast if few else (lambda df: df)
 
-    found = (
-        _prepared(docs, "doc_id")
-        .select("doc_id", F.posexplode(_windows("hashes", window)).alias("at", "run"))
-        .join(hint(runs), "run")
-        .select("doc_id", "at", "run")
+    place = ["doc_id", "item_id", "shift"]
+    found = stored(
+        _runs(docs.select("doc_id", "text"), "doc_id", window)
+        .join(hint(asked), "run")
+        .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "run", "values", "item_values"),
+        "benchmark-hits",
     )
-    found = stored(found, "benchmark-hits")
-    # Only runs with slots need a second look at the text.
-    slotted = asked.where(F.size("slots") > 0).select("run").distinct()
-    no_slots = F.lit([]).cast("array<bigint>").alias("slots")
-    plain = found.join(hint(slotted), "run", "left_anti").select("doc_id", "run", no_slots)
-    places = stored(
-        found.join(hint(slotted), "run", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("at", "run")).alias("places")),
-        "benchmark-slots",
-    )
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(places, "doc_id")
-    filled = (
-        texts.select(
-            "doc_id",
-            "places",
-            words(ascii_lower(template(F.col("text")))).alias("canonical"),
-            words(ascii_lower(F.col("text"))).alias("original"),
-        )
-        .select("doc_id", "canonical", "original", F.explode("places").alias("place"))
-        .select(
-            "doc_id",
-            F.col("place.run").alias("run"),
-            _slots(F.col("canonical"), F.col("original"), F.col("place.at"), window).alias("slots"),
-        )
+    filled = F.filter(F.arrays_zip("item_values", "values"), lambda pair: pair["item_values"].isNotNull())
+    contradicted = (
+        found.where("doc_id is not null")
+        .select(*place, F.inline(filled))
+        .groupBy(*place, "item_values")
+        .agg((F.min("values") != F.max("values")).alias("differs"))
+        .where("differs")
+        .select(*place)
+        .distinct()
+        .withColumn("contradicted", F.lit(True))
     )
-    checked = plain.unionByName(filled).distinct()
     return (
-        checked.join(hint(asked), ["run", "slots"])
+        found.join(contradicted, place, "left")
+        .where(F.col("contradicted").isNull() | (F.col("values") == F.col("item_values")))
         .groupBy("doc_id", "item_id")
         .agg(F.count_distinct("run").alias("n_found"))
         .join(hint(sizes), "item_id")
@@ -119,22 +119,6 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = 5, least_share: f
     )
 
 
-def _item_windows(items: DataFrame, window: int) -> DataFrame:
-    """(item_id, run, slots) of every benchmark item, without runs that are placeholders only."""
-    rows = _prepared(items, "item_id").select(
-        "item_id",
-        words(ascii_lower(template(F.col("text")))).alias("canonical"),
-        words(ascii_lower(F.col("text"))).alias("original"),
-        F.posexplode(_windows("hashes", window)).alias("at", "run"),
-    )
-    literal = F.exists(F.slice("canonical", F.col("at") + 1, window), lambda w: ~w.contains("<"))
-    return (
-        rows.where(literal)
-        .select("item_id", "run", _slots(F.col("canonical"), F.col("original"), F.col("at"), window).alias("slots"))
-        .distinct()
-    )
-
-
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     leaking = stored(leaks(docs, benchmark).select("doc_id").distinct(), "leaking-documents")

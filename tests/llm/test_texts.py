@@ -50,6 +50,7 @@ def test_quality_measures_and_learned_limits(spark):
 def test_leaks_are_found_with_other_numbers_and_names(spark):
     question = "In spring the farmer Alice sold 12 baskets of 3 kg each to Bob and then Alice went home with 40 dollars in hand."
     other = question.replace("Alice", "Carol").replace("Bob", "Dave").replace("12", "95").replace("3 kg", "7 lb")
+    # Alice, named twice in the question, is two people here.
     mixed = "In spring the farmer Carol sold 12 baskets of 3 kg each to Carol and then Dave went home with 40 dollars in hand."
     rng = random.Random(2)
     fill = _plain(rng, 60)
@@ -60,8 +61,9 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     assert set(found) == {(1, 1), (2, 1)} and found[1, 1] == 1
     assert {r.doc_id for r in decontamination.without_leaks(docs, bench).collect()} == {3, 4, 5, 6, None}
     assert decontamination.leaks(docs, bench.limit(0)).count() == 0
-    slots = decontamination.leaks(spark.createDataFrame([(9, mixed)], "doc_id long, text string"), bench, window=20, least_share=0.01)
-    assert slots.count() == 0  # names that are one in the question and two in the text
+    twice = f"{question} {fill} {other}"  # two versions of the question do not contradict each other
+    others = spark.createDataFrame([(9, mixed), (10, twice)], "doc_id long, text string")
+    assert {(r.doc_id, r.share) for r in decontamination.leaks(others, bench).collect()} == {(10, 1.0)}
 
 
 def test_leaks_are_found_when_sentences_open_with_names(spark):

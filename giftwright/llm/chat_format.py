@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 
 def _turn(role: str, text: str) -> str:
@@ -55,18 +56,38 @@ def schema_fingerprint(record: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.schema_of_variant(F.try_parse_json(record)), SCALAR_TYPES, ""))
 
 
+def field_names(kind: DataType) -> str:
+    """The nested field names of a type, written like those of a JSON record."""
+    if isinstance(kind, ArrayType):
+        return f"ARRAY<{field_names(kind.elementType)}>"
+    if isinstance(kind, StructType):
+        inner = {f.name: field_names(f.dataType) for f in kind.fields}
+        return f"OBJECT<{', '.join(f'{name}: {below}' if below else name for name, below in sorted(inner.items()))}>"
+    return ""
+
+
 def canonical_turns(records: DataFrame, record: str = "record", layouts: tuple = LAYOUTS) -> DataFrame:
-    """Adds `turns`, an array of (role, text), to rows with a JSON record in any known layout.
+    """Adds `turns`, an array of (role, text), to rows with a record in any known layout.
 
-    The layout is recognised by the fingerprint of the record's fields. Records of unknown layouts
-    and those that are not JSON have NULL turns and their fingerprint in `layout`, to count them by.
+    The layout is recognised by the fingerprint of the record's fields. `record` is a column of JSON
+    texts or of structs. JSON records of unknown layouts, those over Spark's limit for parsing, and
+    texts that are not JSON have NULL turns and their fingerprint in `layout`, to count them by. A
+    struct column has one layout for all rows, of any length; an unknown one is an error.
     """
-    rows = records.withColumn("layout", schema_fingerprint(F.col(record)))
+    kind = records.schema[record].dataType
+    is_struct = isinstance(kind, StructType)
+    if is_struct and field_names(kind) not in [fields for fields, _, _ in layouts]:
+        raise ValueError(f"no mapping for records with the fields {field_names(kind)}")
+    layout = F.xxhash64(F.lit(field_names(kind))) if is_struct else schema_fingerprint(F.col(record))
+    rows = records.withColumn("layout", layout)
     turns = "cast(null as array<struct<role:string,text:string>>)"
     quoted = f"`{record}`"
     for fields, schema, mapping in layouts:
-        # The one-element transform names the parsed record `r`, so that it is parsed once.
-        found = f"transform(array(from_json({quoted}, '{schema}')), r -> {mapping})[0]"
+        if is_struct and fields != field_names(kind):
+            continue
+        # The one-element transform names the record `r`, so that it is parsed once.
+        parsed = quoted if is_struct else f"from_json({quoted}, '{schema}')"
+        found = f"transform(array({parsed}), r -> {mapping})[0]"
         turns = (
             f"if(layout = xxhash64('{fields}'), cast({found} as array<struct<role:string,text:string>>), {turns})"
         )
@@ -101,8 +122,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
 
     Returns conv_id and segments, an array of (text, loss); the texts joined are the training text.
     """
-    record = F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"})
-    rows = canonical_turns(turns.select("conv_id", "turn", record.alias("record")))
+    rows = canonical_turns(turns.select("conv_id", "turn", F.struct("role", "text").alias("record")))
     rows = rows.select("conv_id", "turn", F.posexplode("turns").alias("part", "said")).select(
         "conv_id",
         F.struct(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import cache
@@ -14,10 +15,13 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 # The split pattern that belongs to the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 0
+LONG_BLANK = 100_000  # the fast encoder fails on much longer runs of white space
+BLANK_RUN = re.compile(rf"\s{{{LONG_BLANK}}}")
 OUTPUT_BYTES = 8 << 20
 
 PIECES = (
@@ -31,7 +35,21 @@ def encoder(vocabulary: str) -> Callable[[str], list[int]]:
     """Text to ids with the rank file `vocabulary`; control strings in a text are ordinary text."""
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def ids(text: str) -> list[int]:
+        if len(text) > LONG_BLANK and BLANK_RUN.search(text):
+            return slow_encoder(vocabulary)(text)
+        return encode(text)
+
+    return ids
+
+
+@cache
+def slow_encoder(vocabulary: str) -> Callable[[str], list[int]]:
+    """The same ids from the vocabulary's JSON file, by a slower library without a limit on runs of white space."""
+    tokenizer = Tokenizer.from_file(f"{os.path.splitext(vocabulary)[0]}.json")
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @dataclass

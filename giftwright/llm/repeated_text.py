@@ -147,9 +147,12 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
 
 
 def _with_spans(docs: DataFrame, length: int) -> DataFrame:
+    """The columns of `docs` and, as the last one, the spans that each text repeats."""
     spans = stored(repeated_spans(docs, length), "repeated-spans")
-    per_doc = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-    return docs.join(per_doc.withColumnRenamed("doc_id", "repeating_doc"), F.col("doc_id") == F.col("repeating_doc"), "left")
+    name = max(["spans", *(f"{c}_" for c in docs.columns)], key=len)  # longer than any other, so it is free
+    found = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias(name)
+    per_doc = spans.groupBy(F.col("doc_id").alias(f"{name}_of")).agg(found)
+    return docs.join(per_doc, F.col("doc_id") == F.col(f"{name}_of"), "left").select(*docs.columns, name)
 
 
 def _taken_out(text: bytes, spans: list[dict] | None) -> tuple[list[tuple[int, int]], bytes]:
@@ -187,10 +190,8 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_bytes", "kept", "removed"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return (
-        _with_spans(texts, length)
-        .select("doc_id", "text", "spans")
-        .mapInArrow(run, "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,stop:long>>")
+    return _with_spans(texts, length).mapInArrow(
+        run, "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,stop:long>>"
     )
 
 
@@ -218,7 +219,7 @@ def keep_first_text(docs: DataFrame, length: int = 100) -> DataFrame:
                 columns["n_chars"] = pa.array(sizes, pa.int64()).cast(columns["n_chars"].type)
             yield pa.RecordBatch.from_arrays(list(columns.values()), names).filter(left)
 
-    return _with_spans(docs, length).select(*names, "spans").mapInArrow(run, docs.schema)
+    return _with_spans(docs, length).mapInArrow(run, docs.schema)
 
 
 def repeat_digests(spark: SparkSession, root: str) -> DataFrame:

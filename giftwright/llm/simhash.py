@@ -16,6 +16,7 @@ from giftwright.session import stored
 
 BITS = 64
 SEED = 42
+HASHES_AT_ONCE = 1 << 16
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -29,8 +30,11 @@ def fingerprint(text: bytes, shingle: int) -> int:
     else:
         ends = np.cumsum([len(t) + 1 for t in tokens]).tolist()
         hashes = [xxhash.xxh64_intdigest(joined[a : b - 1], SEED) for a, b in zip([0, *ends], ends[shingle - 1 :])]
-    bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    return int(np.packbits(2 * bits.sum(axis=0) > len(hashes), bitorder="little").view("<i8")[0])
+    hashes = np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8)
+    set_bits = np.zeros(BITS, np.int64)
+    for first in range(0, len(hashes), HASHES_AT_ONCE):
+        set_bits += np.unpackbits(hashes[first : first + HASHES_AT_ONCE], axis=1, bitorder="little").sum(axis=0)
+    return int(np.packbits(2 * set_bits > len(hashes), bitorder="little").view("<i8")[0])
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:

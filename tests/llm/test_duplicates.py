@@ -117,7 +117,7 @@ def test_repeated_text_against_brute_force(spark):
 def test_documents_keep_their_columns_when_repeats_go(spark):
     line = "A line that several texts share, long enough to count as a passage of its own, and then some more of it. "
     rows = [(1, line, "en", 0), (2, "Own words. " + line, "en", 0), (3, line, None, 0), (4, None, "de", None), (None, line, "en", 0)]
-    docs = spark.createDataFrame(rows, f"{DOCS}, lang string, n_chars long")
+    docs = spark.createDataFrame(rows, f"{DOCS}, lang string, n_chars long").selectExpr("*", "1 as spans", "2 as spans_of")
     got = {r.doc_id: r for r in repeated_text.keep_first_text(docs).collect()}
     assert set(got) == {1, 2, 4, None}
     assert got[2].text == "Own words. " and got[2].n_chars == 11

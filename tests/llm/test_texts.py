@@ -84,7 +84,7 @@ def test_packing_places_every_token_once(spark, limits):
 
     rng = random.Random(4)
     rows = [(i, _plain(rng, rng.randint(1, 300)), "Say: " * (i % 3)) for i in range(80)]
-    rows += [(100, None, None), (101, "", None), (102, "a <|endoftext|> b", None), (103, "w" * 5000, None)]
+    rows += [(100, None, None), (101, "", None), (102, "a <|endoftext|> b", None), (103, "w" * 5000, None), (104, f"a{' ' * 1_200_000}b", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, prompt string")
     pieces = packing.pack(docs, length=128, **limits).collect()
     tokenizer = Tokenizer.from_file(_vocabulary("byte_bpe_50k.json"))

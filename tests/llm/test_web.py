@@ -128,6 +128,17 @@ def test_layouts(spark, record, turns):
     assert (row.turns and [tuple(t) for t in row.turns]) == turns
 
 
+def test_very_long_turns_stay(spark):
+    turns = spark.range(1, 3).selectExpr("id as conv_id", "0 as turn", "'user' as role", "repeat('ab ', 7000000 * int(id - 1) + 1) as text")
+    got = {r.conv_id: (r.n_turns, r.formatted_chars) for r in chat_format.chat_digests(turns).collect()}
+    assert got == {1: (1, 3 + 28), 2: (1, 21_000_003 + 28)}
+
+
+def test_records_without_a_mapping_are_an_error(spark):
+    with pytest.raises(ValueError, match="OBJECT<speaker, words>"):
+        chat_format.canonical_turns(spark.sql("select struct('a' as speaker, 'b' as words) as record"))
+
+
 def test_chats_survive_formatting(spark):
     # Made up: turns that imitate the format's own marks, and other odd ones.
     rows = [

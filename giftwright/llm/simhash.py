@@ -33,7 +33,7 @@ def fingerprint(text: bytes, shingle: int) -> int:
     hashes = np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8)
     set_bits = np.zeros(BITS, np.int64)
     for first in range(0, len(hashes), HASHES_AT_ONCE):
-        set_bits += np.unpackbits(hashes[first : first + HASHES_AT_ONCE], axis=1, bitorder="little").sum(axis=0)
+        set_bits += np.unpackbits(hashes[first : first + HASHES_AT_ONCE], axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * set_bits > len(hashes), bitorder="little").view("<i8")[0])
 
 

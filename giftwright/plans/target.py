@@ -9,6 +9,8 @@ from giftwright.functions.constituents import is_organisation, is_person
 from giftwright.functions.text import blank_null, eq, is_blank
 from giftwright.operators.keys import values_to_send
 from giftwright.plans.accounts import ORGANIZATIONS_SQL, PERSONS_SQL, build_persons
+from giftwright.plans.contacts import ADDRESSES_SQL, EMAILS_SQL, PHONES_SQL, build_addresses, build_emails, build_phones
+from giftwright.plans.gifts import OUTRIGHT_GIFTS_SQL, build_outright_gifts
 from giftwright.plans.households import (
     HOUSEHOLD_LINKS_SQL,
     HOUSEHOLDS_SQL,
@@ -145,6 +147,68 @@ def rejected_load_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def unsettled_rows(load: DataFrame, key: str, answers: DataFrame) -> DataFrame:
+    """Rows of a load table that the target has not accepted yet, with what it answered so far.
+
+    `answers` has the target's answers to this load table, repeats included. One success settles a
+    row for good. `last_error` is NULL when the latest answer came without a text.
+    """
+    told = answers.distinct().groupBy(F.col("external_id").alias("_answered")).agg(
+        F.count(F.lit(1)).alias("n_attempts"),
+        F.bool_or(F.coalesce("is_success", F.lit(False))).alias("_accepted"),
+        F.max_by(F.when(~is_blank("error"), F.col("error")), F.struct("loaded_at", "result_key")).alias("last_error"),
+    )
+    rows = load.withColumn("external_id", F.col(key).cast("string"))
+    return (
+        rows.join(told, F.col("external_id") == F.col("_answered"), "left")
+        .filter(~F.coalesce("_accepted", F.lit(False)))
+        .withColumn("action", F.when(F.col("_answered").isNull(), "send").otherwise("resend"))
+        .withColumn("n_attempts", F.coalesce("n_attempts", F.lit(0).cast("long")))
+        .drop("_answered", "_accepted")
+    )
+
+
+def next_load(spark: SparkSession, root: str) -> DataFrame:
+    """Which load rows the next run sends: those without a successful answer of the target.
+
+    The rows are written whole, as one load table per target object, and the plan is read back from
+    them, so what is planned is what is sent.
+    """
+    src = Extracts(spark, root)
+    loads = {
+        "load_addresses": (build_addresses(src), "addr_key"),
+        "load_phones": (build_phones(src), "phone_id"),
+        "load_emails": (build_emails(src), "int_key"),
+        "load_outright_gifts": (build_outright_gifts(src), "transaction_id"),
+    }
+    folder = run_folder(spark, "next_load")
+    plan = None
+    for table, (load, key) in loads.items():
+        rows = unsettled_rows(load, key, src.raw("load_results").filter(F.col("load_table") == table))
+        rows.write.parquet(f"{folder}/{table}")
+        part = spark.read.schema(rows.schema).parquet(f"{folder}/{table}").select(
+            F.lit(table).alias("load_table"), "external_id", "action", "n_attempts", "last_error"
+        )
+        plan = part if plan is None else plan.unionByName(part)
+    return plan
+
+
+NEXT_LOAD_SQL = f"""
+with r as (select distinct * from load_results),
+l as (select 'load_addresses' as load_table, cast(addr_key as varchar) as external_id from ({ADDRESSES_SQL})
+      union all select 'load_phones', cast(phone_id as varchar) from ({PHONES_SQL})
+      union all select 'load_emails', cast(int_key as varchar) from ({EMAILS_SQL})
+      union all select 'load_outright_gifts', cast(transaction_id as varchar) from ({OUTRIGHT_GIFTS_SQL})),
+a as (select load_table, external_id, count(*) as n, bool_or(coalesce(is_success, false)) as accepted from r group by all),
+e as (select load_table, external_id, case when trim(error) <> '' then error end as last_error from r
+      qualify row_number() over (partition by load_table, external_id
+                                 order by loaded_at desc nulls last, result_key desc nulls last) = 1)
+select l.load_table, l.external_id, case when a.n is null then 'send' else 'resend' end as action,
+       coalesce(a.n, 0) as n_attempts, e.last_error
+from l left join a using (load_table, external_id) left join e using (load_table, external_id)
+where not coalesce(a.accepted, false)
+"""
+
 REJECTED_LOAD_ROWS_SQL = """
 with r as (select distinct * from load_results),
 e as (select distinct load_table, external_id,

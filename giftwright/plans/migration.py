@@ -30,10 +30,12 @@ from giftwright.plans import (
     pledges,
     profiling,
     reference,
+    rejects,
     relationships,
     research,
 )
 from giftwright.session import shared_dir
+from giftwright.sources.extracts import Extracts
 from giftwright.sources.files import write_load_file
 from giftwright.sources.schemas import TABLES
 
@@ -85,6 +87,42 @@ LOAD_JOBS: tuple[tuple[str, Job, tuple[str, ...]], ...] = (
 )
 
 
+# Tables for the migration team, written beside the load tables.
+REVIEW_JOBS: tuple[tuple[str, Job, tuple[str, ...]], ...] = (
+    ("research_profiles_excluded", research.excluded_research_owners, ("profile_id",)),
+    ("research_quarantine", research.research_quarantine, ("record_key",)),
+    ("usage_report", profiling.usage_report, ("table_name", "column_name", "code_number")),
+)
+
+
+def failed_ledger_checks(loaded: Callable[[str], DataFrame]) -> DataFrame:
+    """(check, row_key) for each row of the written ledger tables that does not add up; empty when all is well.
+
+    The fund shares of an outright gift must sum to its amount, and a pledge payment or write-off must
+    go to exactly one of the open, closed and overpaid outputs.
+    """
+    shares = loaded("gift_allocations").groupBy("transaction_id").agg(F.sum("amount").alias("shared"))
+    unbalanced = (
+        loaded("outright_gifts")
+        .join(shares, "transaction_id", "left")
+        .where(F.coalesce("amount", F.lit(0)) != F.coalesce("shared", F.lit(0)))
+        .select(F.lit("allocations sum to the gift").alias("check"), F.col("transaction_id").cast("string").alias("row_key"))
+    )
+    routes = [
+        loaded("scheduled_payments").select("payment_id", F.lit("open").alias("route")),
+        loaded("write_offs").select(F.col("write_off_id").alias("payment_id"), F.lit("open").alias("route")),
+        loaded("closed_payments").select("payment_id", "route"),
+    ]
+    misrouted = (
+        union_all(routes)
+        .groupBy("payment_id")
+        .agg(F.count_distinct("route").alias("n_routes"))
+        .where("n_routes > 1")
+        .select(F.lit("payments go one way").alias("check"), F.col("payment_id").cast("string").alias("row_key"))
+    )
+    return unbalanced.unionByName(misrouted)
+
+
 def default_output(spark: SparkSession, root: str) -> str:
     """An output folder per source folder, so a re-run finds the earlier progress."""
     return f"{shared_dir(spark)}/migration-{re.sub('[^A-Za-z0-9]+', '_', root.strip('/'))}"
@@ -129,19 +167,21 @@ def full_migration_run(spark: SparkSession, root: str, out: str | None = None, c
     Progress is kept below `out` in a folder of its own per version of the extract: a run that was
     stopped resumes, and a changed extract at the same path starts anew.
 
-    Steps: each load table (Parquet), the research owners excluded from the
-    profile load, CSV load files for the loader, and the profiling report as
-    one CSV file. Load tables are numbered in the order the target loads
-    them; since each reads only the extracts, up to `concurrency` are
-    written at once, and files derived from a table wait for it. The summary gives rows, distinct keys, whether the key is
+    Steps: each load table (Parquet), the research rows and owners left out
+    of the load, the profiling report as a table and as one CSV file, and CSV
+    load files for the loader. Load tables are numbered in the order the
+    target loads them; since each reads only the extracts, up to
+    `concurrency` are written at once. What is derived from written tables
+    waits for them: `dropped_rows` names every source row that no load table
+    has, with the reason, and `failed_checks` what does not add up in the
+    ledger tables. The summary gives rows, distinct keys, whether the key is
     unique, the longest key against the target's external-id width, and the
     owners holding more than one primary row.
     """
     out = f"{(out or default_output(spark, root)).rstrip('/')}/{extract_version(spark, root)}"
     log = CommitLog(spark, out)
     done = log.applied()
-    tables = [(name, job, keys) for name, job, keys in LOAD_JOBS]
-    tables.append(("research_profiles_excluded", research.excluded_research_owners, ("profile_id",)))
+    tables = [*LOAD_JOBS, *REVIEW_JOBS]
     # Load tables read only the extracts, so up to `concurrency` are written at once.
     with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
         list(
@@ -152,12 +192,24 @@ def full_migration_run(spark: SparkSession, root: str, out: str | None = None, c
                 tables,
             )
         )
+
+    def written(name: str) -> DataFrame:
+        return spark.read.parquet(done[name])
+
+    if rejects.LOADS.keys() <= done.keys():  # both read across all load tables
+        derived = {
+            "dropped_rows": lambda: rejects.trace_rows(Extracts(spark, root), written).where("not is_kept").drop("is_kept"),
+            "failed_checks": lambda: failed_ledger_checks(written),
+        }
+        for (name, build), keys in zip(derived.items(), (("job", "row_key"), ("check", "row_key"))):
+            _step(log, done, name, f"{out}/tables/{name}", lambda t, build=build: build().write.parquet(t))
+            tables.append((name, build, keys))
     for name, table in CSV_EXPORTS:
-        _step(log, done, name, f"{out}/load_files/{table}", lambda t, table=table: write_load_file(spark.read.parquet(done[table]), t))
-    _step(log, done, "usage_report_csv", f"{out}/reports/usage_report", lambda t: profiling.export_usage_report(spark, root, t))
+        _step(log, done, name, f"{out}/load_files/{table}", lambda t, table=table: write_load_file(written(table), t))
+    _step(log, done, "usage_report_csv", f"{out}/reports/usage_report", lambda t: write_load_file(written("usage_report").coalesce(1), t))
     summaries = []
     for order, (name, _, keys) in enumerate(tables, start=1):
-        summaries.append(table_checks(spark.read.parquet(done[name]), keys).select(
+        summaries.append(table_checks(written(name), keys).select(
             F.lit(order).alias("step"), F.lit(name).alias("load_table"), F.lit(done[name]).alias("path"), "*"
         ))
     return union_all(summaries)

@@ -172,14 +172,6 @@ def usage_report(spark: SparkSession, root: str) -> DataFrame:
     return build_usage_report(Extracts(spark, root))
 
 
-def export_usage_report(spark: SparkSession, root: str, folder: str, mode: str = "errorifexists") -> str:
-    """Writes the usage report as one CSV file; the report's size is bounded by schema width and code lists."""
-    from giftwright.sources.files import write_load_file
-
-    write_load_file(build_usage_report(Extracts(spark, root)).coalesce(1), folder, mode=mode)
-    return folder
-
-
 def text_column_report(table: DataFrame) -> DataFrame:
     """Per text column of a load table: distinct values and the longest value, for sizing target fields."""
     strings = [f.name for f in table.schema.fields if isinstance(f.dataType, StringType)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from builders import make_extract, person
+from builders import make_extract, money, person
 from giftwright.plans import accounts, migration
 from giftwright.sources.schemas import SCHEMAS
 
@@ -38,3 +38,20 @@ def test_resumes_and_starts_anew_for_a_changed_extract(spark, tmp_path, monkeypa
     rows = [tuple(person(c).get(f) for f in SCHEMAS["constituents"].fieldNames()) for c in ("1", "2")]
     spark.createDataFrame(rows, SCHEMAS["constituents"]).write.mode("overwrite").parquet(f"{root}/constituents.parquet")
     assert _summary(spark, root, out)["persons"]["n_rows"] == 2
+
+
+def test_ledger_checks_name_what_does_not_add_up(spark):
+    # Made-up load tables: gift 1 is short of 5, gift 3 has no shares, payment 8 is both open and closed.
+    tables = {
+        "outright_gifts": ([(1, money(15)), (2, money(7)), (3, money(4)), (4, money(0))], "transaction_id long, amount decimal(19,4)"),
+        "gift_allocations": ([(1, money(10)), (2, money(3)), (2, money(4))], "transaction_id long, amount decimal(19,4)"),
+        "scheduled_payments": ([(7,), (8,)], "payment_id long"),
+        "write_offs": ([(7,)], "write_off_id long"),
+        "closed_payments": ([(8, "closed"), (9, "overpaid")], "payment_id long, route string"),
+    }
+    failed = migration.failed_ledger_checks(lambda name: spark.createDataFrame(*tables[name]))
+    assert sorted(failed.collect()) == [
+        ("allocations sum to the gift", "1"),
+        ("allocations sum to the gift", "3"),
+        ("payments go one way", "8"),
+    ]

@@ -44,20 +44,13 @@ def multiple_primaries(spark: SparkSession, root: str) -> DataFrame:
 def find_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Child rows whose reference points at no existing parent, per referencing column."""
     src = Extracts(spark, root)
-    cons = src.constituent_ids()
-    gift_keys = src.raw("gifts").select("gift_key")
-    parts = []
-    for t in ("names", "relations", "addresses", "phones", "internet_addresses", "schools", "jobs", "research_records", "gifts"):
-        key = SCHEMAS[t].fields[0].name
-        parts.append(Q.find_orphans(src.raw(t), OWNER_COLUMN[t], cons, t, key))
-    parts.append(
-        Q.find_orphans(src.raw("relations"), "related_id", cons, "relations", "rel_key", where=not_blank("related_id"))
-    )
-    parts.append(Q.find_orphans(src.raw("jobs"), "company_id", cons, "jobs", "job_key"))
-    for c in ("pledge_key", "joint_key", "honor_key"):
-        parts.append(Q.find_orphans(src.raw("gifts"), c, gift_keys, "gifts", "gift_key", where=F.col(c) > REAL_KEY_MIN))
-    parts.append(Q.find_orphans(src.raw("installments"), "pledge_key", gift_keys, "installments", "inst_key"))
-    return Q.union_all(parts)
+    columns = {t: {c: ("constituents", F.col(c).isNotNull())} for t, c in OWNER_COLUMN.items()}
+    columns["relations"]["related_id"] = ("constituents", not_blank("related_id"))
+    columns["jobs"]["company_id"] = ("constituents", F.col("company_id").isNotNull())
+    columns["gifts"] |= {c: ("gifts", F.col(c) > REAL_KEY_MIN) for c in ("pledge_key", "joint_key", "honor_key")}
+    columns["installments"] = {"pledge_key": ("gifts", F.col("pledge_key").isNotNull())}
+    found = [Q.references(src.raw(t), SCHEMAS[t].fields[0].name, t, held) for t, held in columns.items()]
+    return Q.find_orphans(found, {"constituents": src.constituent_ids(), "gifts": src.raw("gifts").select("gift_key")})
 
 
 ANOMALY_TABLES = tuple(t for t in TABLES if t != "code_values")

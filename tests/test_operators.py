@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from giftwright.functions.rules import classify, fit_length, remap
 from giftwright.operators.keys import backfill_ids, delete_set, external_id, resolve_ids, values_to_send
+from giftwright.operators.quality import find_orphans, references
 from giftwright.operators.reshape import pivot_best_by_type, unpivot_slots
 from giftwright.operators.survivorship import flag_primary, pick_best
 
@@ -115,3 +116,15 @@ def test_survivorship_and_reshape(spark):
     slots = spark.createDataFrame([(1, "p", None), (2, None, None)], "k bigint, s1 string, s2 string")
     out = unpivot_slots(slots, ["k"], [("1", F.col("s1")), ("2", F.col("s2"))], fallback="0")
     assert sorted(tuple(r) for r in out.collect()) == [(1, "1", "p"), (2, "0", None)]
+
+
+def test_orphans_of_several_columns_are_found_in_one_join(spark, capsys):
+    child = spark.createDataFrame([(1, "a", "x"), (1, "a", "x"), (2, "a", None), (3, None, "b"), (4, "b", "9")], "k long, owner string, other string")
+    held = {"owner": ("people", F.col("k") > 0), "other": ("things", F.col("k") != 4)}
+    parents = {"people": spark.createDataFrame([("b",), ("b",)], "id string"), "things": spark.createDataFrame([("x",)], "id string")}
+    orphans = find_orphans([references(child, "k", "t", held), references(child, "k", "u", held)], parents)
+    capsys.readouterr()
+    orphans.explain()
+    assert capsys.readouterr().out.count("Join ") == 1
+    expected = {("owner", "1", "a"), ("owner", "2", "a"), ("other", "3", "b")}
+    assert sorted(tuple(r) for r in orphans.collect()) == sorted((t, *row) for t in "tu" for row in expected)

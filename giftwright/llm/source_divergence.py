@@ -1,14 +1,14 @@
 """How far the sources of each language differ in their words.
 
-The words that count are those in enough documents. They are found by byte prefixes that grow level
-by level: a prefix in too few documents takes all of its words out, so that the many rare words are
-never counted one by one.
+The words that count are those in enough documents. The texts are read twice: once to find these words,
+where a word of any length is a key of at most 16 bytes, and once to count them for each source.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import md5
 from zlib import crc32
 
 import numpy as np
@@ -21,10 +21,9 @@ from giftwright.session import stored
 
 # Letters A-Z and every byte beyond ASCII make up words; all other bytes part them.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
-END = b"\0"  # closes a whole word; no word holds it
+END = b"\0"  # parts a language from a key
 
-FIRST_LEVEL = 4  # bytes of the shortest prefixes
-GROWTH = 3  # how much longer each level's prefixes are
+DIGEST_BYTES = 16  # words of this length or more are known by their digest
 FILTER_BITS = 1 << 25
 HELD = 500_000  # entries that a task holds before it passes them on
 SCALE = 1_000_000_000
@@ -36,12 +35,17 @@ def terms(text: bytes) -> list[bytes]:
     return text.translate(_WORD_BYTES).split()
 
 
+def _key(word: bytes) -> bytes:
+    """The word itself if it is short, else its digest."""
+    return word if len(word) < DIGEST_BYTES else md5(word).digest()
+
+
 def _filter(kept: DataFrame) -> bytes:
-    """A bit for the checksum of every (lang, prefix) in `kept`: 4 MB, whatever the number of rows.
+    """A bit for the checksum of every (lang, key) in `kept`: 4 MB, whatever the number of rows.
 
-    Other prefixes may share a bit. They are let through and fail the exact count that follows.
+    Other keys may share a bit. They are let through and fail the exact join that follows.
     """
-    spot = F.pmod(F.crc32(F.concat(F.col("lang").cast("binary"), F.lit(END), F.col("prefix"))), F.lit(FILTER_BITS))
+    spot = F.pmod(F.crc32(F.concat(F.col("lang").cast("binary"), F.lit(END), F.col("key"))), F.lit(FILTER_BITS))
     spots = kept.select((spot + 1).alias("spot"))  # bitmaps count from 1
     parts = spots.groupBy(F.expr("bitmap_bucket_number(spot)").alias("bucket")).agg(
         F.expr("bitmap_construct_agg(bitmap_bit_position(spot))").alias("bits")
@@ -52,80 +56,45 @@ def _filter(kept: DataFrame) -> bytes:
     return bits.tobytes()
 
 
-def _has(bits: bytes, lang: bytes, prefix: bytes) -> bool:
-    spot = crc32(lang + END + prefix) % FILTER_BITS
+def _has(bits: bytes, lang: bytes, word: bytes) -> bool:
+    spot = crc32(lang + END + _key(word)) % FILTER_BITS
     return bool(bits[spot >> 3] >> (spot & 7) & 1)
 
 
-def _kept_prefixes(texts: DataFrame, length: int, stems: bytes | None, stem_length: int, least: int) -> DataFrame:
-    """(lang, prefix) of the prefixes of `length` bytes in at least `least` documents.
+def frequent_terms(texts: DataFrame, least: int = 10) -> DataFrame:
+    """(lang, key) of the words in at least `least` documents of their language.
 
-    Only words that go on beyond a stem kept at the level before are looked at. A word counts with
-    its end mark, so a prefix that has the mark is a whole word.
+    `texts` has lang and text (as bytes), neither NULL. Each row is a document.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(stems)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stems = shared.value
-        counts: dict[bytes, Counter] = {}
-        cuts: dict[bytes, dict[bytes, bytes | None]] = {}
-
-        def cut(lang: bytes, word: bytes) -> bytes | None:
-            if stems is not None and (len(word) < stem_length or not _has(stems, lang, word[:stem_length])):
-                return None
-            return (word + END)[:length]
+        counts: dict[str, Counter] = {}
 
         def flush() -> Iterator[pa.RecordBatch]:
             for lang, found in counts.items():
-                prefixes, ns = pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.repeat(lang.decode(), len(found)), prefixes, ns], ["lang", "prefix", "n"])
+                keys, ns = pa.array(list(map(_key, found)), pa.binary()), pa.array(list(found.values()), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(found)), keys, ns], ["lang", "key", "n"])
             counts.clear()
-            cuts.clear()
 
         held = 0
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                lang = lang.encode()
-                known = cuts.setdefault(lang, {})
-                words = set(terms(text))
-                fresh = [word for word in words if word not in known]
-                known.update((word, cut(lang, word)) for word in fresh)
-                prefixes = set(map(known.__getitem__, words))
-                prefixes.discard(None)
-                counts.setdefault(lang, Counter()).update(prefixes)
-                held += len(fresh)
+                found = counts.setdefault(lang, Counter())
+                before = len(found)
+                found.update(set(terms(text)))
+                held += len(found) - before
                 if held > HELD:
                     yield from flush()
                     held = 0
         yield from flush()
 
-    found = texts.mapInArrow(run, "lang string, prefix binary, n long")
-    return found.groupBy("lang", "prefix").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("lang", "prefix")
-
-
-def frequent_terms(texts: DataFrame, least: int = 10) -> DataFrame:
-    """(lang, term) of the words in at least `least` documents of their language.
-
-    `texts` has lang and text (as bytes), neither NULL. Each row is a document. Prefixes of 4 bytes
-    are counted first, then 12, 36 and so on, each time only below the prefixes that were kept, until
-    every kept prefix is a whole word. Each level reads the texts once.
-    """
-    whole, stems, length, stem_length = None, None, FIRST_LEVEL, 0
-    while True:
-        kept = stored(_kept_prefixes(texts, length, stems, stem_length, least), "kept-prefixes")
-        ended = F.expr("right(prefix, 1) = X'00'")
-        done = kept.where(ended).select("lang", F.expr("cast(left(prefix, length(prefix) - 1) as string)").alias("term"))
-        whole = done if whole is None else whole.unionByName(done)
-        longer = kept.where(~ended)
-        if longer.isEmpty():
-            return whole
-        stems, stem_length, length = _filter(longer), length, length * GROWTH
+    found = texts.select("lang", "text").mapInArrow(run, "lang string, key binary, n long")
+    return found.groupBy("lang", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("lang", "key")
 
 
 def _counts(texts: DataFrame, kept: DataFrame) -> DataFrame:
     """(lang, source, term, n): how often each kept word occurs in each source that has it."""
-    bits = _filter(kept.select("lang", F.col("term").cast("binary").alias("prefix")))
-    shared = texts.sparkSession.sparkContext.broadcast(bits)
+    shared = texts.sparkSession.sparkContext.broadcast(_filter(kept))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
@@ -155,8 +124,11 @@ def _counts(texts: DataFrame, kept: DataFrame) -> DataFrame:
         yield from flush()
 
     found = texts.select("lang", "source", "text").mapInArrow(run, "lang string, source string, term binary, n long")
-    totals = found.groupBy("lang", "source", F.col("term").cast("string").alias("term")).agg(F.sum("n").alias("n"))
-    return totals.join(kept, ["lang", "term"], "left_semi").select("lang", "source", "term", "n")
+    key = F.when(F.octet_length("term") < DIGEST_BYTES, F.col("term")).otherwise(F.unhex(F.md5("term")))
+    # Each task has added up its own counts. Dealt out by key, they are added up and matched where they arrive.
+    dealt = found.withColumn("key", key).repartition("lang", "key")
+    totals = dealt.groupBy("lang", "source", "key", "term").agg(F.sum("n").alias("n")).join(kept, ["lang", "key"], "left_semi")
+    return totals.select("lang", "source", F.col("term").cast("string").alias("term"), "n")
 
 
 def _share(count: str, total: str) -> Column:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from hashlib import md5
 
-from giftwright.llm.source_divergence import source_divergence
+from giftwright.llm.source_divergence import frequent_terms, source_divergence
 
 WORD = re.compile("[^\x00-\x40\x5b-\x60\x7b-\x7f]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -65,3 +66,11 @@ def test_equals_plain_counting(spark):
 
 def test_no_documents(spark):
     assert source_divergence(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_long_words_have_short_keys_of_their_own(spark):
+    stem = "x" * 5000
+    docs = [("en", f"{stem}a short {stem}b"), ("en", f"{stem}a short {stem}c"), ("de", f"{stem}a")]
+    texts = spark.createDataFrame(docs, "lang string, text string").selectExpr("lang", "cast(text as binary) as text")
+    keys = [(r.lang, bytes(r.key)) for r in frequent_terms(texts, least=2).collect()]
+    assert sorted(keys) == sorted([("en", b"short"), ("en", md5(f"{stem}a".encode()).digest())])

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from builders import make_extract, money, person
-from giftwright.plans import accounts, migration
+from builders import gift, make_extract, money, person
+from giftwright.plans import accounts, gifts, migration
 from giftwright.sources.schemas import SCHEMAS
 
 
@@ -40,6 +40,33 @@ def test_resumes_and_starts_anew_for_a_changed_extract(spark, tmp_path, monkeypa
     assert _summary(spark, root, out)["persons"]["n_rows"] == 2
 
 
+def test_jobs_of_a_run_share_the_outright_lines(spark, tmp_path, monkeypatch):
+    # Made-up ledger: gift 6001 is split over two funds and has a joint donor, and each line comes twice.
+    lines = [
+        gift(6001, amount=10, fund="a"),
+        gift(6002, group=6001, amount=5, fund="b"),
+        gift(6003, joint=6001, donor="0000000011", fund="a"),
+    ]
+    root = make_extract(spark, {"constituents": [person("0000000010")], "gifts": [*lines, *lines]})
+    jobs = (
+        ("outright_gifts", gifts.outright_gifts, ("transaction_id",)),
+        ("gift_allocations", gifts.gift_allocations, ("allocation_id",)),
+        ("gift_soft_credits", gifts.gift_soft_credits, ("credit_id",)),
+    )
+    alone = {name: sorted(job(spark, root).collect()) for name, job, _ in jobs}
+    assert [len(rows) for rows in alone.values()] == [1, 2, 1]
+
+    built = []
+    resolve = gifts.outright_lines
+    monkeypatch.setattr(gifts, "outright_lines", lambda ledger: built.append(1) or resolve(ledger))
+    monkeypatch.setattr(migration, "LOAD_JOBS", (("users", accounts.users, ("user_id",)), *jobs))
+    summary = {
+        r["load_table"]: r for r in migration.full_migration_run(spark, root, str(tmp_path / "run"), concurrency=3).collect()
+    }
+    assert {name: sorted(spark.read.parquet(summary[name]["path"]).collect()) for name in alone} == alone
+    assert len(built) == 1
+
+
 def test_ledger_checks_name_what_does_not_add_up(spark):
     # Made-up load tables: gift 1 is short of 5, gift 3 has no shares, payment 8 is both open and closed.
     tables = {
